@@ -342,3 +342,26 @@ def parse_incident_notices(spark: SparkSession, d: str) -> DataFrame:
 def resolve_incident_notices(spark: SparkSession, d: str) -> DataFrame:
     parsed = notices.parse_incident_notices(tables.incident_push_requests(spark, d))
     return notices.resolve_incident_notices(parsed.filter("is_valid"), tables.incident_store(spark, d))
+
+
+# ---- backfills ---------------------------------------------------------------------------
+
+def backfill_error_spikes(spark: SparkSession, d: str) -> DataFrame:
+    from loglens.operators import backfill
+    logs = _logs(spark, d)
+    start, end = log_span(logs)
+    return backfill.backfill_error_spikes(logs, start, end)
+
+
+def backfill_latency_regressions(spark: SparkSession, d: str) -> DataFrame:
+    from loglens.operators import backfill
+    logs = _logs(spark, d)
+    start, end = log_span(logs)
+    return backfill.backfill_latency_regressions(logs, start, end)
+
+
+def backfill_novel_signatures(spark: SparkSession, d: str) -> DataFrame:
+    from loglens.operators import backfill
+    logs = _logs(spark, d)
+    start, end = log_span(logs)
+    return backfill.backfill_novel_signatures(logs, start, end)

@@ -1,0 +1,19 @@
+"""Each job with a reference SQL file must return the same rows as DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from loglens import jobs
+from tests.compare import assert_same, duckdb_rows, spark_rows
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "loglens", "operators", "sql")
+NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, sf001, name):
+    with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
+        sql = f.read()
+    result = getattr(jobs, name)(spark, sf001)
+    assert_same(spark_rows(result), duckdb_rows(sf001, sql))
