@@ -365,3 +365,254 @@ def backfill_novel_signatures(spark: SparkSession, d: str) -> DataFrame:
     logs = _logs(spark, d)
     start, end = log_span(logs)
     return backfill.backfill_novel_signatures(logs, start, end)
+
+
+# ---- jobs that write: each uses fresh locations under the session's checkpoint folder -----
+
+def _fresh(spark, name):
+    from loglens.session import fresh_location
+    return fresh_location(spark, name)
+
+
+def _store(spark, d):
+    from loglens.sources.incident_store import IncidentStore
+    return IncidentStore(spark, _fresh(spark, "incident-store"), seed=tables.incident_store(spark, d))
+
+
+def ingest_logs_stored(spark: SparkSession, d: str) -> DataFrame:
+    """Ingest into a fresh log table and reject table; returns the stored log rows."""
+    from loglens import schemas
+    from loglens.plans.ingest import run_ingest
+    from loglens.sources.storage import read_parquet_or_empty
+    root = _fresh(spark, "ingest")
+    run_ingest(tables.log_push_requests(spark, d), f"{root}/logs", f"{root}/rejects")
+    return read_parquet_or_empty(spark, f"{root}/logs", schemas.STORED_LOG_SCHEMA).select(
+        *schemas.STORED_LOG_SCHEMA.fieldNames())
+
+
+def ingest_rejects_stored(spark: SparkSession, d: str) -> DataFrame:
+    """Ingest into fresh tables; returns the stored rejects."""
+    from loglens.plans.ingest import run_ingest
+    from loglens.sources.storage import read_parquet_or_empty
+    from pyspark.sql import types as T
+    root = _fresh(spark, "ingest")
+    run_ingest(tables.log_push_requests(spark, d), f"{root}/logs", f"{root}/rejects")
+    schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+                           T.StructField("body", T.StringType()), T.StructField("reason", T.StringType())])
+    return read_parquet_or_empty(spark, f"{root}/rejects", schema)
+
+
+def append_logs(spark: SparkSession, d: str) -> DataFrame:
+    """Store app_logs in a fresh day-partitioned log table and read it back whole."""
+    from loglens import schemas
+    from loglens.sources.logs import write_logs
+    from loglens.sources.storage import read_parquet_or_empty
+    path = _fresh(spark, "logs")
+    write_logs(_logs(spark, d), path)
+    return read_parquet_or_empty(spark, path, schemas.STORED_LOG_SCHEMA).select(
+        *schemas.STORED_LOG_SCHEMA.fieldNames())
+
+
+def create_incidents_stored(spark: SparkSession, d: str) -> DataFrame:
+    """Insert this instant's new incidents into a store seeded with incident_store; returns the rows appended."""
+    logs = _logs(spark, d)
+    as_of = evaluation_instant(logs)
+    records = an.new_incident_records(_anomalies_with_ids(logs, as_of), as_of)
+    return _store(spark, d).insert_new(records)
+
+
+def incident_notifications_published(spark: SparkSession, d: str) -> DataFrame:
+    """Publish this instant's notifications as JSON lines; returns the published rows."""
+    from loglens.sources.notifications import write_notifications
+    logs = _logs(spark, d)
+    as_of = evaluation_instant(logs)
+    root = _fresh(spark, "notifications")
+    notes = incidents.incident_notifications(_anomalies_with_ids(logs, as_of), tables.incident_store(spark, d), as_of)
+    notes.write.parquet(f"{root}/table")
+    written = spark.read.parquet(f"{root}/table")
+    write_notifications(written, f"{root}/lines")
+    return written
+
+
+def detect_incidents(spark: SparkSession, d: str) -> DataFrame:
+    """One detection tick with its writes, against a store seeded with incident_store."""
+    from loglens.plans.detect import run_detection
+    logs = _logs(spark, d)
+    as_of = evaluation_instant(logs)
+    return run_detection(spark, logs, _store(spark, d), as_of, _fresh(spark, "detection-run"))
+
+
+def backfill_detect_incidents(spark: SparkSession, d: str) -> DataFrame:
+    """Replay error-spike detection over the whole log span and store the incidents it would have opened."""
+    from loglens.operators import backfill
+    logs = _logs(spark, d)
+    start, end = log_span(logs)
+    records = backfill.backfill_incident_records(logs, start, end)
+    written = _store(spark, d).insert_new(records)
+    return written.withColumnRenamed("created_at", "first_tick").select(*backfill.BACKFILL_INCIDENT_COLUMNS)
+
+
+def _replay_stage(spark, d):
+    replies = tables.model_replies(spark, d)
+
+    def stage(request: DataFrame) -> DataFrame:
+        return request.join(replies.withColumnRenamed("incident_id", "id"), "id").select(
+            "id", "prompt", "reply_text", "call_error",
+            F.col("requested_at").alias("answered_at"), F.col("reply_id").alias("seq"))
+    return stage
+
+
+def analyze_incidents(spark: SparkSession, d: str) -> DataFrame:
+    """Analyze PENDING incidents, with the stored model replies standing in for the model."""
+    from loglens.plans.analyze import run_analysis
+    store = _store(spark, d)
+    now = store_present(tables.incident_store(spark, d))
+    return run_analysis(spark, store, _logs(spark, d), _replay_stage(spark, d), _fresh(spark, "answers"), now)
+
+
+def record_analyses_stored(spark: SparkSession, d: str) -> DataFrame:
+    parsed = analysis.parse_model_replies(tables.model_replies(spark, d)).filter(F.col("outcome") == analysis.COMPLETED)
+    store = _store(spark, d)
+    store.append_outcomes(analysis.to_outcomes(parsed))
+    return store.current()
+
+
+def record_failures_stored(spark: SparkSession, d: str) -> DataFrame:
+    parsed = analysis.parse_model_replies(tables.model_replies(spark, d)).filter(F.col("outcome") == analysis.FAILED)
+    store = _store(spark, d)
+    store.append_outcomes(analysis.to_outcomes(parsed))
+    return store.current()
+
+
+def parse_incident_notices_stored(spark: SparkSession, d: str) -> DataFrame:
+    """Parse notices, write rejected ones with body and reason; returns every parsed notice."""
+    root = _fresh(spark, "notices")
+    parsed = notices.parse_incident_notices(tables.incident_push_requests(spark, d))
+    parsed.write.parquet(f"{root}/parsed")
+    stored = spark.read.parquet(f"{root}/parsed")
+    notices.notice_rejects(stored).write.mode("append").parquet(f"{root}/rejects")
+    return stored.drop("body")
+
+
+def resolve_incident_notices_stored(spark: SparkSession, d: str) -> DataFrame:
+    """Resolve valid notices against the store and write unknown ids to an error table."""
+    root = _fresh(spark, "resolved")
+    parsed = notices.parse_incident_notices(tables.incident_push_requests(spark, d))
+    resolved = notices.resolve_incident_notices(parsed.filter("is_valid"), tables.incident_store(spark, d))
+    resolved.write.parquet(f"{root}/resolved")
+    stored = spark.read.parquet(f"{root}/resolved")
+    stored.filter(~F.col("found")).write.mode("append").parquet(f"{root}/missing")
+    return stored
+
+
+# ---- streams: each runs to the end of its input (available-now) and reads its sink back ----
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def stream_ingest_logs(spark: SparkSession, d: str) -> DataFrame:
+    from loglens import schemas
+    from loglens.streaming.ingest import run_to_end, stream_ingest
+    from loglens.streaming.sources import parquet_stream
+    from loglens.sources.storage import read_parquet_or_empty
+    root = _fresh(spark, "stream-ingest")
+    messages = parquet_stream(spark, tables.table_path(d, "log_push_requests"), tables.TABLE_SCHEMAS["log_push_requests"])
+    run_to_end(stream_ingest(messages, f"{root}/logs", f"{root}/rejects", f"{root}/checkpoints", AVAILABLE_NOW))
+    return read_parquet_or_empty(spark, f"{root}/logs", schemas.STORED_LOG_SCHEMA).select(
+        *schemas.STORED_LOG_SCHEMA.fieldNames())
+
+
+def stream_parse_incident_notices(spark: SparkSession, d: str) -> DataFrame:
+    from loglens.streaming.ingest import run_to_end, stream_incident_notices
+    from loglens.streaming.sources import parquet_stream
+    root = _fresh(spark, "stream-notices")
+    requests = parquet_stream(spark, tables.table_path(d, "incident_push_requests"),
+                              tables.TABLE_SCHEMAS["incident_push_requests"])
+    run_to_end(stream_incident_notices(requests, f"{root}/notices", f"{root}/rejects", f"{root}/checkpoints",
+                                       AVAILABLE_NOW))
+    return spark.read.parquet(f"{root}/notices").select(
+        "request_id", "received_at", "incident_id", "service", "severity", "is_valid", "reason")
+
+
+def _log_stream(spark, d):
+    from loglens.streaming.sources import parquet_stream
+    return parquet_stream(spark, tables.table_path(d, "app_logs"), tables.TABLE_SCHEMAS["app_logs"])
+
+
+def stream_overview_metrics(spark: SparkSession, d: str) -> DataFrame:
+    from loglens.streaming.ingest import run_to_end
+    from loglens.streaming.overview import stream_overview
+    root = _fresh(spark, "stream-overview")
+    q = stream_overview(spark, _log_stream(spark, d), f"{root}/buckets", f"{root}/overview", f"{root}/checkpoint",
+                        AVAILABLE_NOW)
+    run_to_end([q])
+    return spark.read.parquet(f"{root}/overview")
+
+
+def stream_error_spikes(spark: SparkSession, d: str) -> DataFrame:
+    from loglens.streaming.detect import stream_error_spikes as start_stream
+    from loglens.streaming.ingest import run_to_end
+    root = _fresh(spark, "stream-spikes")
+    q = start_stream(spark, _log_stream(spark, d), f"{root}/buckets", f"{root}/spikes", f"{root}/checkpoint",
+                     trigger=AVAILABLE_NOW)
+    run_to_end([q])
+    return spark.read.parquet(f"{root}/spikes")
+
+
+def stream_detect_incidents(spark: SparkSession, d: str) -> DataFrame:
+    """Detect over the log stream into a store seeded with incident_store; returns the incidents it created."""
+    from loglens.streaming.detect import stream_detect_incidents as start_stream
+    from loglens.streaming.ingest import run_to_end
+    root = _fresh(spark, "stream-detect")
+    store = _store(spark, d)
+    q = start_stream(spark, _log_stream(spark, d), lambda: _logs(spark, d), store, f"{root}/checkpoint",
+                     trigger=AVAILABLE_NOW)
+    run_to_end([q])
+    return store.created()
+
+
+def stream_analyze_incidents(spark: SparkSession, d: str) -> DataFrame:
+    """Analyze the incidents named by the notification stream; returns the store's current state."""
+    from loglens.streaming.analyze import stream_analyze
+    from loglens.streaming.ingest import run_to_end
+    from loglens.streaming.sources import parquet_stream
+    root = _fresh(spark, "stream-analyze")
+    store = _store(spark, d)
+    now = store_present(tables.incident_store(spark, d))
+    requests = parquet_stream(spark, tables.table_path(d, "incident_push_requests"),
+                              tables.TABLE_SCHEMAS["incident_push_requests"])
+    q = stream_analyze(spark, requests, store, _logs(spark, d), _replay_stage(spark, d), f"{root}/answers",
+                       f"{root}/missing", f"{root}/checkpoint", now, trigger=AVAILABLE_NOW)
+    run_to_end([q])
+    return store.current()
+
+
+# ---- model calls ---------------------------------------------------------------------------
+
+def facts_model_factory():
+    """A deterministic stand-in text model: it answers from the facts stated in the prompt.
+
+    Useful to exercise the model path (one client per partition, Arrow batches) without
+    a network model. Its answer is a JSON analysis naming the service and top error line.
+    """
+    import json
+
+    def answer(prompt: str, **_options) -> str:
+        lines = prompt.splitlines()
+        service = next((x.split(":", 1)[1].strip() for x in lines if x.startswith("- Service:")), "unknown")
+        top = next((x.strip() for x in lines if x.startswith("  - [")), "no error lines")
+        return json.dumps({
+            "summary": f"Anomaly on {service}: {top}",
+            "root_cause": "Undetermined from the evidence alone.",
+            "mitigation_steps": [f"Inspect recent deploys of {service}"],
+            "confidence": 0.1,
+            "debugging_queries": [],
+        })
+    return answer
+
+
+def run_model(spark: SparkSession, d: str) -> DataFrame:
+    """Prompts for every stored incident sent through the stand-in model, one answer per incident."""
+    cur = _current(spark, d)
+    request = prompts.render_prompts(cur, evidence.collect_evidence(cur, _logs(spark, d)))
+    return analysis.run_model(request, facts_model_factory)

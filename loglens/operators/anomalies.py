@@ -15,7 +15,7 @@ from loglens.operators.detectors import _instant
 DETECTORS = ("error_spike", "latency", "novel_signature")
 
 
-def to_anomalies(*detections: DataFrame) -> DataFrame:
+def to_anomalies(*detections: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Union detector outputs in the anomaly schema.
 
     Only error spikes carry window end, counts and rates (others get null, 0, 0.0);
@@ -31,6 +31,7 @@ def to_anomalies(*detections: DataFrame) -> DataFrame:
             return F.lit(default).cast(dtype).alias(name)
 
         shaped.append(det.select(
+            *[F.col(k) for k in keep],
             F.coalesce(F.col("service"), F.lit("unknown")).alias("service"),
             pick("window_start", "timestamp"),
             pick("window_end", "timestamp"),
@@ -91,10 +92,14 @@ def one_per_id(anomalies: DataFrame, extra_order: list[Column] | None = None) ->
     return anomalies.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def new_incident_records(anomalies: DataFrame, now) -> DataFrame:
-    """One stored-incident record per distinct id, in the incident record schema."""
+def new_incident_records(anomalies: DataFrame, now, first: list[Column] | None = None) -> DataFrame:
+    """One stored-incident record per distinct id, in the incident record schema.
+
+    ``now`` may be a column (e.g. each anomaly's tick); ``first`` orders rows sharing an
+    id ahead of the occurrence-count and signature tie-breaks.
+    """
     now_c = _instant(now)
-    deduped = one_per_id(anomalies)
+    deduped = one_per_id(anomalies, first)
     return deduped.select(
         "id",
         F.lit("OPEN").alias("status"),

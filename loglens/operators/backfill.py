@@ -48,19 +48,30 @@ def _scan(logs: DataFrame, lo_idx: int, hi_idx: int, lookback_min: int) -> DataF
     return logs.filter((F.col("ts") >= lower) & (F.col("ts") < upper))
 
 
-def backfill_error_spikes(logs: DataFrame, start: dt.datetime, end: dt.datetime, preset: str = "live",
-                          recent=config.RECENT, lookback=config.LOOKBACK) -> DataFrame:
-    """Every (tick, service) firing of the error-spike rule for whole-minute ticks in [start, end]."""
+def minute_error_counts(logs: DataFrame) -> DataFrame:
+    """Per (service, minute index): rows ``n`` and errors ``e``."""
+    return (logs.groupBy("service", minute_index(F.col("ts")).alias("idx"))
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("e")))
+
+
+def spikes_from_buckets(buckets: DataFrame, lo: int | None = None, hi: int | None = None, preset: str = "live",
+                        recent=config.RECENT, lookback=config.LOOKBACK) -> DataFrame:
+    """Error-spike firings per (tick, service) from minute buckets (service, idx, n, e).
+
+    Ticks are the minutes whose recent window holds rows, clipped to [lo, hi] when given.
+    """
     t = config.SPIKE_PRESETS[preset]
-    lo, hi = _index(start), _index(end)
     r, b = _minutes(recent), _minutes(lookback)
-    buckets = (_scan(logs, lo, hi, b)
-               .groupBy("service", minute_index(F.col("ts")).alias("idx"))
-               .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("e")))
-    ticks = _ticks_from(buckets, ["service"], r, lo, hi).select(
+    ticks = buckets.select("service", F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + r)).alias("idx"))
+    if lo is not None:
+        ticks = ticks.filter(F.col("idx") >= lo)
+    if hi is not None:
+        ticks = ticks.filter(F.col("idx") <= hi)
+    ticks = ticks.distinct().select(
         "service", "idx", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("e"),
         F.lit(True).alias("is_tick"))
-    rows = buckets.withColumn("is_tick", F.lit(False)).unionByName(ticks)
+    rows = buckets.select("service", "idx", F.col("n").cast("long"), F.col("e").cast("long"),
+                          F.lit(False).alias("is_tick")).unionByName(ticks)
     order = Window.partitionBy("service").orderBy("idx")
     recent_w, base_w = order.rangeBetween(-r, -1), order.rangeBetween(-b, -(r + 1))
     bucket_idx = F.when(~F.col("is_tick"), F.col("idx"))
@@ -86,6 +97,14 @@ def backfill_error_spikes(logs: DataFrame, start: dt.datetime, end: dt.datetime,
                           F.coalesce(F.col("_b"), F.lit(0.0)).alias("baseline_error_rate")))
 
 
+def backfill_error_spikes(logs: DataFrame, start: dt.datetime, end: dt.datetime, preset: str = "live",
+                          recent=config.RECENT, lookback=config.LOOKBACK) -> DataFrame:
+    """Every (tick, service) firing of the error-spike rule for whole-minute ticks in [start, end]."""
+    lo, hi = _index(start), _index(end)
+    buckets = minute_error_counts(_scan(logs, lo, hi, _minutes(lookback)))
+    return spikes_from_buckets(buckets, lo, hi, preset, recent, lookback)
+
+
 def _exact_p95(hist: DataFrame, keys: list[str]) -> DataFrame:
     """Smallest value v with count(<= v) >= 95% of the group's values, from (value, count) rows."""
     grouped = hist.groupBy(*keys, "v").agg(F.sum("c").alias("c"))
@@ -158,3 +177,38 @@ def backfill_novel_signatures(logs: DataFrame, start: dt.datetime, end: dt.datet
     return evaluated.filter(F.col("is_tick") & novel).select(
         from_minute_index(F.col("idx")).alias("tick"), *keys,
         F.col("occurrence_count").cast("long"), "window_start")
+
+
+def backfill_anomalies(logs: DataFrame, start: dt.datetime, end: dt.datetime,
+                       detectors=("error_spike",)) -> DataFrame:
+    """Per-tick anomalies of the chosen detectors in the common anomaly schema, plus ``tick``."""
+    from loglens.operators import anomalies as an
+
+    parts = []
+    if "error_spike" in detectors:
+        parts.append(backfill_error_spikes(logs, start, end).withColumn("anomaly_type", F.lit("ERROR_SPIKE")))
+    if "latency" in detectors:
+        parts.append(backfill_latency_regressions(logs, start, end).withColumn("anomaly_type", F.lit("LATENCY_SPIKE")))
+    if "novel_signature" in detectors:
+        parts.append(backfill_novel_signatures(logs, start, end).withColumn("anomaly_type", F.lit("NOVEL_SIGNATURE")))
+    if not parts:
+        raise ValueError("no detectors chosen")
+    return an.to_anomalies(*parts, keep=("tick",))
+
+
+BACKFILL_INCIDENT_COLUMNS = ["id", "first_tick", "service", "severity", "anomaly_type", "start_ts", "end_ts",
+                             "error_count", "current_rate", "baseline_rate", "current_p95", "error_signature",
+                             "occurrence_count"]
+
+
+def backfill_incident_records(logs: DataFrame, start: dt.datetime, end: dt.datetime,
+                              detectors=("error_spike",)) -> DataFrame:
+    """The incident record each id would have got from the live detector: earliest tick wins.
+
+    Among ticks producing one id: the earliest, then the highest occurrence count, then the
+    lowest signature; the record's creation time is that tick.
+    """
+    from loglens.operators import anomalies as an
+
+    found = an.add_severity(an.add_incident_id(backfill_anomalies(logs, start, end, detectors)))
+    return an.new_incident_records(found, F.col("tick"), first=[F.asc("tick")])
