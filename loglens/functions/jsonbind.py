@@ -70,25 +70,28 @@ def bind_object(df: DataFrame, text: str, fields: Sequence[tuple[str, str]], int
     """
     tmp = f"_{into}"
     staged = df.withColumn(f"{tmp}_v", F.try_parse_json(F.col(text)))
-    staged = staged.withColumn(
-        f"{tmp}_obj",
-        F.coalesce(F.schema_of_variant(F.col(f"{tmp}_v")).startswith("OBJECT"), F.lit(False)),
-    ).withColumn(f"{tmp}_m", F.try_variant_get(F.col(f"{tmp}_v"), "$", "map<string,variant>"))
-    keys = F.map_keys(F.col(f"{tmp}_m"))
+    # Only an object casts to a map, so a non-null map is the object check.
+    staged = staged.withColumn(f"{tmp}_m", F.try_variant_get(F.col(f"{tmp}_v"), "$", "map<string,variant>"))
+    staged = staged.withColumn(f"{tmp}_obj", F.col(f"{tmp}_m").isNotNull()).withColumn(
+        f"{tmp}_k", F.map_keys(F.col(f"{tmp}_m")))
+    staged = staged.withColumn(f"{tmp}_nk", F.transform(F.col(f"{tmp}_k"), _normalized))
+    keys, norm_keys = F.col(f"{tmp}_k"), F.col(f"{tmp}_nk")
     key_cols = []
     for name, _ in fields:
-        target = name.replace("_", "").lower()
-        spellings = F.filter(keys, _matches(target))
-        # The spelling whose quoted key appears last in the raw text wins.
+        target = F.lit(name.replace("_", "").lower())
+        first = F.array_position(norm_keys, target)
+        again = F.array_position(F.slice(norm_keys, first + 1, F.greatest(F.size(norm_keys), F.lit(1))), target)
+        # Rare: several spellings. The one whose quoted key appears last in the raw text wins.
+        spellings = F.filter(keys, _matches(name.replace("_", "").lower()))
         located = F.transform(
             spellings,
             lambda k: F.struct(
                 F.instr(F.col(text), F.concat(F.lit('"'), k, F.lit('"'))).alias("pos"), k.alias("key")
             ),
         )
-        key = F.when(F.size(spellings) == 1, F.try_element_at(spellings, F.lit(1))).when(
-            F.size(spellings) > 1, F.array_max(located)["key"]
-        )
+        key = (F.when(first == 0, F.lit(None).cast("string"))
+                .when(again == 0, F.try_element_at(keys, first.cast("int")))
+                .otherwise(F.array_max(located)["key"]))
         key_cols.append(F.when(key.isNotNull(), F.try_element_at(F.col(f"{tmp}_m"), key)).alias(f"{tmp}_r_{name}"))
     staged = staged.select("*", *key_cols)
     checks = [F.col(f"{tmp}_obj")]

@@ -68,14 +68,14 @@ def decode_push_envelopes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_log_payloads(spark: SparkSession, d: str) -> DataFrame:
-    decoded = ingest.decode_envelopes(tables.log_push_requests(spark, d))
+    decoded = ingest.decode_envelopes(_push_requests(spark, d))
     bound = ingest.parse_log_payloads(decoded.filter(F.col("payload").isNotNull()))
     return bound.select("request_id", "ok", "ts_text", "service", "severity", "status_code", "latency_ms",
                         "message", "trace_id", "request_path", "env", "deploy_id")
 
 
 def normalize_log_timestamps(spark: SparkSession, d: str) -> DataFrame:
-    decoded = ingest.decode_envelopes(tables.log_push_requests(spark, d))
+    decoded = ingest.decode_envelopes(_push_requests(spark, d))
     bound = ingest.parse_log_payloads(decoded.filter(F.col("payload").isNotNull()))
     rows = bound.filter(F.col("ok") & F.col("ts_text").isNotNull())
     return ingest.normalize_timestamps(rows).select(
@@ -83,20 +83,25 @@ def normalize_log_timestamps(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_logs(spark: SparkSession, d: str) -> DataFrame:
-    decoded = ingest.decode_envelopes(tables.log_push_requests(spark, d))
+    decoded = ingest.decode_envelopes(_push_requests(spark, d))
     bound = ingest.parse_log_payloads(decoded.filter(F.col("payload").isNotNull()))
     normalized = ingest.normalize_timestamps(bound.filter(F.col("ok")))
     usable = normalized.filter(F.col("ts_text").isNull() | F.col("valid_form"))
     return ingest.validate_logs(usable).select("request_id", "is_valid", "reason")
 
 
+def _push_requests(spark, d):
+    from loglens.functions.plan import spread_small_input
+    return spread_small_input(tables.log_push_requests(spark, d))
+
+
 def ingest_logs(spark: SparkSession, d: str) -> DataFrame:
-    logs, _ = ingest.ingest(tables.log_push_requests(spark, d))
+    logs, _ = ingest.ingest(_push_requests(spark, d))
     return logs
 
 
 def ingest_rejects(spark: SparkSession, d: str) -> DataFrame:
-    _, rejects = ingest.ingest(tables.log_push_requests(spark, d))
+    _, rejects = ingest.ingest(_push_requests(spark, d))
     return rejects
 
 

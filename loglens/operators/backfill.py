@@ -106,11 +106,14 @@ def backfill_error_spikes(logs: DataFrame, start: dt.datetime, end: dt.datetime,
 
 
 def _exact_p95(hist: DataFrame, keys: list[str]) -> DataFrame:
-    """Smallest value v with count(<= v) >= 95% of the group's values, from (value, count) rows."""
-    grouped = hist.groupBy(*keys, "v").agg(F.sum("c").alias("c"))
-    by_value = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Smallest value v with count(<= v) >= 95% of the group's values, from (value, count) rows.
+
+    A running count over values ascending (ties included by the range frame) picks the
+    first value reaching the rank, in integer arithmetic.
+    """
+    upto = Window.partitionBy(*keys).orderBy("v").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
-    ranked = grouped.select(*keys, "v", F.sum("c").over(by_value).alias("cum"), F.sum("c").over(whole).alias("n"))
+    ranked = hist.select(*keys, "v", F.sum("c").over(upto).alias("cum"), F.sum("c").over(whole).alias("n"))
     return (ranked.filter(F.col("cum") * 100 >= F.col("n") * 95)
                   .groupBy(*keys).agg(F.min("v").alias("p95"), F.first("n").alias("n")))
 
@@ -132,11 +135,12 @@ def backfill_latency_regressions(logs: DataFrame, start: dt.datetime, end: dt.da
     recent = (_exact_p95(recent_hist, ["service", "tick"])
               .filter(F.col("n") >= thresholds.min_requests)
               .join(first_minute, ["service", "tick"]))
-    # Baseline only for ticks that can fire.
+    # Baseline only for ticks that can fire: spread each candidate tick over its baseline
+    # minutes and join the minute histograms, instead of copying every histogram row.
     wanted = recent.select("service", "tick")
-    base_hist = hist.select("service", "v", "c",
-                            F.explode(F.sequence(F.col("idx") + r + 1, F.col("idx") + b)).alias("tick"))
-    base_hist = base_hist.join(wanted, ["service", "tick"], "left_semi")
+    base_minutes = wanted.select("service", "tick", F.explode(
+        F.sequence(F.col("tick") - b, F.col("tick") - (r + 1))).alias("idx"))
+    base_hist = base_minutes.join(hist, ["service", "idx"]).select("service", "tick", "v", "c")
     base = _exact_p95(base_hist, ["service", "tick"]).select("service", "tick", F.col("p95").alias("bp"))
     joined = recent.join(base, ["service", "tick"], "left")
     fire = F.col("p95") >= F.coalesce(F.col("bp"), F.lit(thresholds.no_baseline_p95).cast("long")) * thresholds.multiplier

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from loglens.functions.plan import spread_small_input
 from loglens.operators import ingest
 from loglens.sources.logs import write_logs
 from loglens.sources.rejects import write_rejects
@@ -16,7 +17,7 @@ def run_ingest(requests: DataFrame, logs_path: str, rejects_path: str, default_t
     The judged frame is persisted so both writes share one decode of the input; an
     empty side writes no files.
     """
-    judged = ingest.judge_messages(requests, default_tz).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = ingest.judge_messages(spread_small_input(requests), default_tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         logs = ingest.to_log_rows(judged)
         rejects = ingest.to_rejects(judged)
