@@ -22,6 +22,9 @@ TOP_ERROR_TYPE = "array<struct<message:string,error_signature:string,status_code
 def incident_logs(incidents: DataFrame, logs: DataFrame, include_last_minute: bool = False) -> DataFrame:
     """Pairs (incident id, log row) for rows of the incident's service in its window.
 
+    The incidents' overall span is computed first (one small aggregate) and applied to
+    the log scan, so only the days and row groups that some incident covers are read.
+
     With ``include_last_minute`` the window runs to ``end_ts + 1 minute`` (exclusive),
     keeping the rows of the final partial minute.
     """
@@ -34,6 +37,11 @@ def incident_logs(incidents: DataFrame, logs: DataFrame, include_last_minute: bo
                      .withColumn("_imin", F.explode(F.sequence(minute_index(F.col("start_ts")),
                                                                minute_index(F.col("_end")))))
                      .withColumnRenamed("service", "_svc"))
+    # Read only the time span the incidents cover; the bounds reach the Parquet scan.
+    span = windows.agg(F.unix_micros(F.min("start_ts")).alias("lo"), F.unix_micros(F.max("_end")).alias("hi")).first()
+    if span is not None and span["lo"] is not None:
+        logs = logs.filter((F.col("ts") >= F.timestamp_micros(F.lit(span["lo"])))
+                           & (F.col("ts") <= F.timestamp_micros(F.lit(span["hi"]))))
     keyed = logs.withColumn("_minute", minute_index(F.col("ts")))
     joined = keyed.join(spread, (F.col("service") == F.col("_svc")) & (F.col("_minute") == F.col("_imin")))
     inside = (F.col("ts") >= F.col("start_ts")) & (

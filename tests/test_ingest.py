@@ -1,12 +1,16 @@
 import base64
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from loglens.operators import ingest
 from loglens.sources import tables
 from tests import reference_ingest as ref
+from tests.conftest import data_root
 
 
 def envelope(payload: str | bytes | None, **message) -> str:
@@ -59,8 +63,9 @@ def test_validation_order(spark):
     assert logs.count() == 1
 
 
-def test_ingest_matches_python_model_on_every_message(spark, sf001):
-    requests = tables.log_push_requests(spark, sf001)
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
+def test_ingest_matches_python_model_on_every_message(spark, extract):
+    requests = tables.log_push_requests(spark, os.path.join(data_root(), extract))
     judged = ingest.judge_messages(requests)
     rows = judged.select("request_id", "body", "reason", F.unix_micros("ts").alias("us"), "service", "message",
                          "latency_ms", "status_code").collect()

@@ -6,14 +6,17 @@ import pytest
 
 from loglens import jobs
 from tests.compare import assert_same, duckdb_rows, spark_rows
+from tests.conftest import data_root
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "loglens", "operators", "sql")
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_reference_sql(spark, name, extract):
+    tables_dir = os.path.join(data_root(), extract)
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         sql = f.read()
-    result = getattr(jobs, name)(spark, sf001)
-    assert_same(spark_rows(result), duckdb_rows(sf001, sql))
+    result = getattr(jobs, name)(spark, tables_dir)
+    assert_same(spark_rows(result), duckdb_rows(tables_dir, sql))
