@@ -621,3 +621,7 @@ def run_model(spark: SparkSession, d: str) -> DataFrame:
     cur = _current(spark, d)
     request = prompts.render_prompts(cur, evidence.collect_evidence(cur, _logs(spark, d)))
     return analysis.run_model(request, facts_model_factory)
+
+
+def service_health_hourly(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.service_health_hourly(_logs(spark, d))

@@ -110,3 +110,13 @@ def top_signatures_per_service(logs: DataFrame, start=None, end=None, k: int = 1
     w = Window.partitionBy("service").orderBy(F.desc("occurrence_count"), F.asc("error_signature"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
                   .select("service", "rank", "error_signature", "template", "occurrence_count"))
+
+
+def service_health_hourly(logs: DataFrame) -> DataFrame:
+    """Per (service, UTC hour): rows, errors, error rate and exact p95 latency, for trend views."""
+    return logs.groupBy("service", hour_of(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.count_if(is_error()).alias("error_count"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)").cast("long").alias("p95"),
+    ).withColumn("error_rate", F.col("error_count").cast("double") / F.col("total_requests").cast("double")).select(
+        "service", "hour", "total_requests", "error_count", "error_rate", "p95")
