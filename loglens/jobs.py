@@ -551,7 +551,8 @@ def stream_overview_metrics(spark: SparkSession, d: str) -> DataFrame:
     q = stream_overview(spark, _log_stream(spark, d), f"{root}/buckets", f"{root}/overview", f"{root}/checkpoint",
                         AVAILABLE_NOW)
     run_to_end([q])
-    return spark.read.parquet(f"{root}/overview")
+    from loglens.sources.storage import read_latest_snapshot
+    return read_latest_snapshot(spark, f"{root}/overview")
 
 
 def stream_error_spikes(spark: SparkSession, d: str) -> DataFrame:
@@ -561,7 +562,8 @@ def stream_error_spikes(spark: SparkSession, d: str) -> DataFrame:
     q = start_stream(spark, _log_stream(spark, d), f"{root}/buckets", f"{root}/spikes", f"{root}/checkpoint",
                      trigger=AVAILABLE_NOW)
     run_to_end([q])
-    return spark.read.parquet(f"{root}/spikes")
+    from loglens.sources.storage import read_latest_snapshot
+    return read_latest_snapshot(spark, f"{root}/spikes")
 
 
 def stream_detect_incidents(spark: SparkSession, d: str) -> DataFrame:

@@ -18,3 +18,35 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def write_snapshot(df: DataFrame, path: str, version: int) -> str:
+    """Write ``df`` as a new snapshot folder under ``path``; nothing existing is touched.
+
+    Each attempt gets its own folder, so a replayed micro-batch writes a second copy
+    instead of rewriting the first; readers take the newest committed snapshot.
+    """
+    import uuid
+
+    target = f"{path.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(target)
+    return target
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The newest committed snapshot folder under ``path`` (one with a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    found = latest_snapshot(spark, path)
+    return None if found is None else spark.read.parquet(found)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import backfill
 from loglens.sources.incident_store import IncidentStore
+from loglens.sources.storage import write_snapshot
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -27,9 +28,8 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 def stream_error_spikes(spark: SparkSession, logs: DataFrame, buckets_path: str, spikes_path: str,
                         checkpoint: str, preset: str = "live", trigger: dict | None = None) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(buckets_path)
-        stored = spark.read.parquet(buckets_path)
-        backfill.spikes_from_buckets(stored, preset=preset).write.mode("overwrite").parquet(spikes_path)
+        stored = spark.read.parquet(write_snapshot(batch, buckets_path, batch_id))
+        write_snapshot(backfill.spikes_from_buckets(stored, preset=preset), spikes_path, batch_id)
 
     counts = backfill.minute_error_counts(logs)
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)

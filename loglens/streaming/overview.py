@@ -5,7 +5,8 @@ A row at ``ts`` counts in every refresh instant ``e`` (a multiple of 30 s) with
 ``ts`` falls exactly on a multiple. The stream keeps one bucket per (first refresh,
 on-boundary) with the sums the overview needs; the state is bounded by elapsed time,
 not by data volume, and no row is ever dropped for lateness. Each micro-batch rewrites
-the bucket table and the overview derived from it, so a replayed batch is harmless.
+the bucket table and the overview derived from it as new snapshots (nothing is
+deleted); readers take the newest committed snapshot, so a replayed batch is harmless.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators.detectors import is_error
+from loglens.sources.storage import write_snapshot
 
 SLOT_MICROS = 30 * 1_000_000
 SLOTS_PER_HOUR = 120
@@ -50,9 +52,8 @@ def overview_from_buckets(buckets: DataFrame) -> DataFrame:
 def stream_overview(spark: SparkSession, logs: DataFrame, buckets_path: str, overview_path: str,
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(buckets_path)
-        stored = spark.read.parquet(buckets_path)
-        overview_from_buckets(stored).write.mode("overwrite").parquet(overview_path)
+        stored = spark.read.parquet(write_snapshot(batch, buckets_path, batch_id))
+        write_snapshot(overview_from_buckets(stored), overview_path, batch_id)
 
     writer = (overview_buckets(logs).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))

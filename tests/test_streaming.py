@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loglens import schemas
 from loglens.operators import backfill, ingest, metrics, notices
 from loglens.sources import tables
+from loglens.sources.storage import read_latest_snapshot
 from loglens.streaming.detect import stream_error_spikes
 from loglens.streaming.ingest import run_to_end, stream_incident_notices, stream_ingest
 from loglens.streaming.overview import stream_overview
@@ -79,7 +80,7 @@ def test_overview_stream_matches_each_refresh(spark, tmp_path):
     logs_df(spark, rows).write.parquet(folder)
     stream = parquet_stream(spark, folder, schemas.LOG_SCHEMA)
     run_to_end([stream_overview(spark, stream, str(tmp_path / "b"), str(tmp_path / "o"), str(tmp_path / "cp"), NOW)])
-    got = {r.refresh_at: r for r in spark.read.parquet(str(tmp_path / "o")).collect()}
+    got = {r.refresh_at: r for r in read_latest_snapshot(spark, str(tmp_path / "o")).collect()}
     logs = logs_df(spark, rows)
     # Brute force: every multiple of 30 s within two hours of any row.
     times = [r[0] for r in rows]
@@ -105,7 +106,7 @@ def test_error_spike_stream_equals_backfill(spark, sf001, tmp_path):
     stream = parquet_stream(spark, path, schemas.LOG_SCHEMA)
     run_to_end([stream_error_spikes(spark, stream, str(tmp_path / "b"), str(tmp_path / "s"), str(tmp_path / "cp"),
                                     trigger=NOW)])
-    streamed = spark.read.parquet(str(tmp_path / "s"))
+    streamed = read_latest_snapshot(spark, str(tmp_path / "s"))
     logs = tables.app_logs(spark, sf001)
     span = logs.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     lo = span.lo.replace(tzinfo=dt.timezone.utc, second=0, microsecond=0)
