@@ -10,5 +10,5 @@ cur AS (
   FROM incident_store, now_p)
 SELECT id, status, severity, service, make_timestamp(start_us) AS start_ts, make_timestamp(end_us) AS end_ts, impacted_services,
        error_count, baseline_rate, current_rate, anomaly_type, ai_status, ai_summary, ai_root_cause, ai_steps,
-       confidence, created_at, updated_at, debugging_queries, ai_raw_response
+       confidence, make_timestamp(epoch_us(created_at)) AS created_at, make_timestamp(epoch_us(updated_at)) AS updated_at, debugging_queries, ai_raw_response
 FROM cur
