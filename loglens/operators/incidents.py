@@ -52,8 +52,11 @@ def stored_ids(store: DataFrame) -> DataFrame:
 
 
 def create_incidents(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    """Candidates whose id is not stored yet; stored documents are never refreshed."""
-    return candidates.join(stored_ids(existing), "id", "left_anti")
+    """Candidates whose id is not stored yet; stored documents are never refreshed.
+
+    An anti join needs no distinct ids, so only the id column of the store is shuffled.
+    """
+    return candidates.join(existing.select("id"), "id", "left_anti")
 
 
 def mark_new(records: DataFrame, existing: DataFrame) -> DataFrame:

@@ -1,5 +1,4 @@
 -- Reference result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
--- The evaluation instant is one minute after the busiest error minute of any single service.
 WITH now_p AS (SELECT epoch_us(max(updated_at)) AS now_us FROM incident_store),
 cur AS (
   SELECT id, status, coalesce(severity, 'WARNING') AS severity, coalesce(service, 'unknown') AS service,

@@ -32,7 +32,7 @@ def run_detection(spark: SparkSession, logs: DataFrame, store: IncidentStore, as
     found.write.mode("append").parquet(f"{run_dir}/anomalies")
     anomalies = spark.read.parquet(f"{run_dir}/anomalies")
 
-    before = store.documents()
+    before = store.ids()
     records = an.new_incident_records(anomalies, now)
     ticks = incidents.mark_new(records, before).select(*TICK_COLUMNS).withColumn("run_at", tag)
     ticks.write.mode("append").parquet(f"{run_dir}/ticks")

@@ -62,9 +62,19 @@ class IncidentStore:
         docs = docs.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_order")
         return docs if with_extras else docs.select(*schemas.INCIDENT_COLUMNS)
 
+    def ids(self) -> DataFrame:
+        """Every stored id (possibly repeated); enough for existence checks, no deduplication shuffle."""
+        parts = [self.created().select("id")]
+        if self.seed is not None:
+            parts.append(self.seed.select("id"))
+        out = parts[0]
+        for more in parts[1:]:
+            out = out.unionByName(more)
+        return out
+
     def insert_new(self, records: DataFrame) -> DataFrame:
         """Append records whose id is not stored yet; returns the rows written."""
-        new = incidents.create_incidents(_as_record(records), self.documents())
+        new = incidents.create_incidents(_as_record(records), self.ids())
         batch = f"{self.documents_path}/batch={uuid.uuid4().hex}"
         new.write.mode("append").parquet(batch)
         return self.spark.read.schema(schemas.INCIDENT_RECORD_SCHEMA).parquet(batch)

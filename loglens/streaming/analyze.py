@@ -21,7 +21,7 @@ def stream_analyze(spark: SparkSession, requests: DataFrame, store: IncidentStor
                    trigger: dict | None = None) -> StreamingQuery:
     def analyze(batch: DataFrame, batch_id: int) -> None:
         parsed = notices.parse_incident_notices(batch).filter("is_valid")
-        resolved = notices.resolve_incident_notices(parsed, store.documents())
+        resolved = notices.resolve_incident_notices(parsed, store.documents().select("id", "ai_status"))
         resolved.filter(~F.col("found")).write.mode("append").parquet(missing_path)
         ids = resolved.filter("found").select(F.col("incident_id").alias("id")).distinct()
         if ids.isEmpty():
