@@ -18,5 +18,8 @@ def test_job_matches_reference_sql(spark, name, extract):
     tables_dir = os.path.join(data_root(), extract)
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         sql = f.read()
-    result = getattr(jobs, name)(spark, tables_dir)
-    assert_same(spark_rows(result), duckdb_rows(tables_dir, sql))
+    expected = duckdb_rows(tables_dir, sql)
+    # Jobs that store their output have a writing variant returning the same rows.
+    variants = [n for n in (name, f"{name}_stored", f"{name}_published") if hasattr(jobs, n)]
+    for variant in variants:
+        assert_same(spark_rows(getattr(jobs, variant)(spark, tables_dir)), expected)
