@@ -547,23 +547,23 @@ def _log_stream(spark, d):
 def stream_overview_metrics(spark: SparkSession, d: str) -> DataFrame:
     from loglens.streaming.ingest import run_to_end
     from loglens.streaming.overview import stream_overview
+    from loglens.streaming.overview import current_overview
     root = _fresh(spark, "stream-overview")
-    q = stream_overview(spark, _log_stream(spark, d), f"{root}/buckets", f"{root}/overview", f"{root}/checkpoint",
-                        AVAILABLE_NOW)
+    q = stream_overview(spark, _log_stream(spark, d), lambda: _logs(spark, d), f"{root}/overview",
+                        f"{root}/checkpoint", AVAILABLE_NOW)
     run_to_end([q])
-    from loglens.sources.storage import read_latest_snapshot
-    return read_latest_snapshot(spark, f"{root}/overview")
+    return current_overview(spark, f"{root}/overview")
 
 
 def stream_error_spikes(spark: SparkSession, d: str) -> DataFrame:
     from loglens.streaming.detect import stream_error_spikes as start_stream
     from loglens.streaming.ingest import run_to_end
+    from loglens.streaming.detect import current_spikes
     root = _fresh(spark, "stream-spikes")
-    q = start_stream(spark, _log_stream(spark, d), f"{root}/buckets", f"{root}/spikes", f"{root}/checkpoint",
+    q = start_stream(spark, _log_stream(spark, d), lambda: _logs(spark, d), f"{root}/spikes", f"{root}/checkpoint",
                      trigger=AVAILABLE_NOW)
     run_to_end([q])
-    from loglens.sources.storage import read_latest_snapshot
-    return read_latest_snapshot(spark, f"{root}/spikes")
+    return current_spikes(spark, f"{root}/spikes")
 
 
 def stream_detect_incidents(spark: SparkSession, d: str) -> DataFrame:

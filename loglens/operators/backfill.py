@@ -54,24 +54,20 @@ def minute_error_counts(logs: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("e")))
 
 
-def spikes_from_buckets(buckets: DataFrame, lo: int | None = None, hi: int | None = None, preset: str = "live",
-                        recent=config.RECENT, lookback=config.LOOKBACK) -> DataFrame:
-    """Error-spike firings per (tick, service) from minute buckets (service, idx, n, e).
+def evaluate_spike_ticks(buckets: DataFrame, ticks: DataFrame, preset: str = "live",
+                         recent=config.RECENT, lookback=config.LOOKBACK) -> DataFrame:
+    """Evaluate the spike rule at the given (service, idx) ticks from minute buckets.
 
-    Ticks are the minutes whose recent window holds rows, clipped to [lo, hi] when given.
+    Returns every tick whose recent window holds rows, with the spike columns and a
+    ``fires`` flag, so a later evaluation can also retract an earlier firing.
     """
     t = config.SPIKE_PRESETS[preset]
     r, b = _minutes(recent), _minutes(lookback)
-    ticks = buckets.select("service", F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + r)).alias("idx"))
-    if lo is not None:
-        ticks = ticks.filter(F.col("idx") >= lo)
-    if hi is not None:
-        ticks = ticks.filter(F.col("idx") <= hi)
-    ticks = ticks.distinct().select(
+    tick_rows = ticks.select("service", "idx").distinct().select(
         "service", "idx", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("e"),
         F.lit(True).alias("is_tick"))
     rows = buckets.select("service", "idx", F.col("n").cast("long"), F.col("e").cast("long"),
-                          F.lit(False).alias("is_tick")).unionByName(ticks)
+                          F.lit(False).alias("is_tick")).unionByName(tick_rows)
     order = Window.partitionBy("service").orderBy("idx")
     recent_w, base_w = order.rangeBetween(-r, -1), order.rangeBetween(-b, -(r + 1))
     bucket_idx = F.when(~F.col("is_tick"), F.col("idx"))
@@ -88,13 +84,34 @@ def spikes_from_buckets(buckets: DataFrame, lo: int | None = None, hi: int | Non
     baseline = F.when(F.coalesce(F.col("base_n"), F.lit(0)) > 0,
                       F.col("base_e").cast("double") / F.col("base_n").cast("double"))
     scored = evaluated.withColumn("current_error_rate", rate).withColumn("_b", baseline)
-    return (scored.filter(spike_condition(F.col("current_error_rate"), F.col("_b"), F.col("error_count"), t))
-                  .select(from_minute_index(F.col("idx")).alias("tick"), "service",
-                          from_minute_index(F.col("first_idx")).alias("window_start"),
-                          from_minute_index(F.col("last_idx")).alias("window_end"),
-                          F.col("error_count").cast("long"), F.col("total_requests").cast("long"),
-                          "current_error_rate",
-                          F.coalesce(F.col("_b"), F.lit(0.0)).alias("baseline_error_rate")))
+    fires = spike_condition(F.col("current_error_rate"), F.col("_b"), F.col("error_count"), t)
+    return scored.select(from_minute_index(F.col("idx")).alias("tick"), "service",
+                         from_minute_index(F.col("first_idx")).alias("window_start"),
+                         from_minute_index(F.col("last_idx")).alias("window_end"),
+                         F.col("error_count").cast("long"), F.col("total_requests").cast("long"),
+                         "current_error_rate",
+                         F.coalesce(F.col("_b"), F.lit(0.0)).alias("baseline_error_rate"),
+                         F.coalesce(fires, F.lit(False)).alias("fires"))
+
+
+SPIKE_COLUMNS = ["tick", "service", "window_start", "window_end", "error_count", "total_requests",
+                 "current_error_rate", "baseline_error_rate"]
+
+
+def spikes_from_buckets(buckets: DataFrame, lo: int | None = None, hi: int | None = None, preset: str = "live",
+                        recent=config.RECENT, lookback=config.LOOKBACK) -> DataFrame:
+    """Error-spike firings per (tick, service) from minute buckets (service, idx, n, e).
+
+    Ticks are the minutes whose recent window holds rows, clipped to [lo, hi] when given.
+    """
+    r = _minutes(recent)
+    ticks = buckets.select("service", F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + r)).alias("idx"))
+    if lo is not None:
+        ticks = ticks.filter(F.col("idx") >= lo)
+    if hi is not None:
+        ticks = ticks.filter(F.col("idx") <= hi)
+    evaluated = evaluate_spike_ticks(buckets, ticks, preset, recent, lookback)
+    return evaluated.filter("fires").select(*SPIKE_COLUMNS)
 
 
 def backfill_error_spikes(logs: DataFrame, start: dt.datetime, end: dt.datetime, preset: str = "live",

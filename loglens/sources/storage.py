@@ -20,33 +20,27 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     return spark.createDataFrame([], schema)
 
 
-def write_snapshot(df: DataFrame, path: str, version: int) -> str:
-    """Write ``df`` as a new snapshot folder under ``path``; nothing existing is touched.
+def append_version(df: DataFrame, path: str, version: int, partition_by: str | None = None) -> None:
+    """Append rows tagged with ``version`` to an append-only table of evaluations.
 
-    Each attempt gets its own folder, so a replayed micro-batch writes a second copy
-    instead of rewriting the first; readers take the newest committed snapshot.
+    A replayed micro-batch appends rows equal to the first attempt's, which the
+    latest-version view collapses, so nothing is ever rewritten or deleted.
     """
-    import uuid
+    from pyspark.sql import functions as F
 
-    target = f"{path.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(target)
-    return target
+    writer = df.withColumn("version", F.lit(version).cast("long")).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    """The newest committed snapshot folder under ``path`` (one with a _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()), reverse=True)
-    for name in names:
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{path.rstrip('/')}/{name}"
-    return None
+def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """Per key, the row of the highest version (the newest evaluation)."""
+    from pyspark.sql import functions as F
 
-
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    found = latest_snapshot(spark, path)
-    return None if found is None else spark.read.parquet(found)
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.parquet(path)
+    value_cols = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("version")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols if c != "version"])

@@ -1,9 +1,8 @@
 """Detection over the arriving log stream.
 
-``stream_error_spikes`` keeps per-(service, minute) counts as streaming state (bounded by
-services x minutes) and, after each micro-batch, re-evaluates the sliding 5- and
-60-minute error-spike rule for every tick from those buckets. Late rows update their
-minute and every tick that window covers.
+``stream_error_spikes`` re-evaluates, after each micro-batch, the sliding 5- and 60-minute
+error-spike rule at exactly the ticks the batch's rows can change, from per-minute counts
+of the stored rows around them. Late rows update every tick their minute reaches.
 
 ``stream_detect_incidents`` watches newly stored log rows and runs the chosen detectors
 for every whole minute a micro-batch can affect, on all stored rows, inserting incidents
@@ -20,24 +19,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import backfill
 from loglens.sources.incident_store import IncidentStore
-from loglens.sources.storage import write_snapshot
+from loglens import config
+from loglens.functions.times import minute_index, utc_date
+from loglens.sources.logs import range_condition
+from loglens.sources.storage import append_version, latest_versions
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def stream_error_spikes(spark: SparkSession, logs: DataFrame, buckets_path: str, spikes_path: str,
-                        checkpoint: str, preset: str = "live", trigger: dict | None = None) -> StreamingQuery:
+def stream_error_spikes(spark: SparkSession, logs: DataFrame, stored_logs, spikes_path: str, checkpoint: str,
+                        preset: str = "live", trigger: dict | None = None) -> StreamingQuery:
+    """``logs`` streams newly stored rows; ``stored_logs()`` returns the whole stored table.
+
+    A micro-batch touching minute m of a service can change that service's ticks m + 1 to
+    m + 60. Only those ticks are re-evaluated, from the stored rows of the hour before
+    them, and appended with the batch id as version (firing or not, so a later row can
+    retract a firing). ``current_spikes`` reads the newest evaluation per (tick, service).
+    """
+    b = int(config.LOOKBACK.total_seconds() // 60)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.parquet(write_snapshot(batch, buckets_path, batch_id))
-        write_snapshot(backfill.spikes_from_buckets(stored, preset=preset), spikes_path, batch_id)
+        touched = batch.select("service", minute_index(F.col("ts")).alias("m")).distinct()
+        span = touched.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        ticks = touched.select("service", F.explode(F.sequence(F.col("m") + 1, F.col("m") + b)).alias("idx"))
+        lower = EPOCH + dt.timedelta(minutes=span["lo"] + 1 - b)
+        upper = EPOCH + dt.timedelta(minutes=span["hi"] + b)
+        scan = stored_logs().filter(range_condition(lower, upper))
+        evaluated = backfill.evaluate_spike_ticks(backfill.minute_error_counts(scan), ticks, preset)
+        append_version(evaluated.withColumn("tick_date", utc_date(F.col("tick"))), spikes_path, batch_id, "tick_date")
 
-    counts = backfill.minute_error_counts(logs)
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = logs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def current_spikes(spark: SparkSession, spikes_path: str) -> DataFrame | None:
+    """Firing (tick, service) rows by their newest evaluation."""
+    latest = latest_versions(spark, spikes_path, ["tick", "service"])
+    return None if latest is None else latest.filter("fires").select(*backfill.SPIKE_COLUMNS)
+
+
 def stream_detect_incidents(spark: SparkSession, logs: DataFrame, stored_logs, store: IncidentStore,
                             checkpoint: str, detectors=("error_spike",), trigger: dict | None = None) -> StreamingQuery:
     """``logs`` is the stream of newly stored rows; ``stored_logs()`` returns the whole stored table.

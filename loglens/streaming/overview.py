@@ -2,11 +2,11 @@
 
 A row at ``ts`` counts in every refresh instant ``e`` (a multiple of 30 s) with
 ``e - 1 h < ts < e``: the 120 instants from the first multiple after ``ts``, or 119 when
-``ts`` falls exactly on a multiple. The stream keeps one bucket per (first refresh,
-on-boundary) with the sums the overview needs; the state is bounded by elapsed time,
-not by data volume, and no row is ever dropped for lateness. Each micro-batch rewrites
-the bucket table and the overview derived from it as new snapshots (nothing is
-deleted); readers take the newest committed snapshot, so a replayed batch is harmless.
+``ts`` falls exactly on a multiple. Rows are reduced to one bucket per (first refresh,
+on-boundary) with the sums the overview needs, and each instant sums the buckets that
+reach it. The stream keeps no state of its own: a micro-batch re-evaluates only the
+instants its rows touch, so a late row costs one hour of re-read data, never a rewrite
+of history, and no row is ever dropped for lateness.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators.detectors import is_error
-from loglens.sources.storage import write_snapshot
+from loglens.functions.times import utc_date
+from loglens.sources.storage import append_version, latest_versions
 
 SLOT_MICROS = 30 * 1_000_000
 SLOTS_PER_HOUR = 120
@@ -49,14 +50,40 @@ def overview_from_buckets(buckets: DataFrame) -> DataFrame:
     )
 
 
-def stream_overview(spark: SparkSession, logs: DataFrame, buckets_path: str, overview_path: str,
-                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_overview(spark: SparkSession, logs: DataFrame, stored_logs, overview_path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """``logs`` streams newly stored rows; ``stored_logs()`` returns the whole stored table.
+
+    Each micro-batch re-evaluates only the refresh instants its rows fall in, from the
+    stored rows of the hour before each (a time-range scan), and appends the evaluations
+    with the batch id as version. ``current_overview`` reads the newest evaluation per instant.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.parquet(write_snapshot(batch, buckets_path, batch_id))
-        write_snapshot(overview_from_buckets(stored), overview_path, batch_id)
+        us = F.unix_micros(F.col("ts"))
+        first = F.floor(us / F.lit(SLOT_MICROS)).cast("long") + 1
+        last = first + F.lit(SLOTS_PER_HOUR - 1) - (F.pmod(us, F.lit(SLOT_MICROS)) == 0).cast("long")
+        touched = batch.select(F.explode(F.sequence(first, last)).alias("slot")).distinct()
+        span = touched.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        lo_us, hi_us = span["lo"] * SLOT_MICROS, span["hi"] * SLOT_MICROS
+        scan = stored_logs().filter((F.col("ts") > F.timestamp_micros(F.lit(lo_us - 3_600_000_000)))
+                                    & (F.col("ts") < F.timestamp_micros(F.lit(hi_us))))
+        wanted = touched.select(F.timestamp_micros(F.col("slot") * F.lit(SLOT_MICROS)).alias("refresh_at"))
+        fresh = overview_from_buckets(overview_buckets(scan)).join(wanted, "refresh_at", "left_semi")
+        append_version(fresh.withColumn("refresh_date", utc_date(F.col("refresh_at"))), overview_path, batch_id,
+                       "refresh_date")
 
-    writer = (overview_buckets(logs).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    writer = logs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+OVERVIEW_COLUMNS = ["refresh_at", "total_logs", "total_errors", "error_rate", "avg_latency"]
+
+
+def current_overview(spark: SparkSession, overview_path: str) -> DataFrame | None:
+    """The newest evaluation of every refresh instant."""
+    latest = latest_versions(spark, overview_path, ["refresh_at"])
+    return None if latest is None else latest.select(*OVERVIEW_COLUMNS)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from loglens import schemas
 from loglens.operators import backfill, ingest, metrics, notices
 from loglens.sources import tables
-from loglens.sources.storage import read_latest_snapshot
-from loglens.streaming.detect import stream_error_spikes
+from loglens.streaming.detect import current_spikes, stream_error_spikes
 from loglens.streaming.ingest import run_to_end, stream_incident_notices, stream_ingest
-from loglens.streaming.overview import stream_overview
+from loglens.streaming.overview import current_overview, stream_overview
 from loglens.streaming.sources import parquet_stream
 from tests.builders import AS_OF, log, logs_df
 from tests.compare import as_multiset
@@ -79,8 +78,12 @@ def test_overview_stream_matches_each_refresh(spark, tmp_path):
     folder = str(tmp_path / "logs")
     logs_df(spark, rows).write.parquet(folder)
     stream = parquet_stream(spark, folder, schemas.LOG_SCHEMA)
-    run_to_end([stream_overview(spark, stream, str(tmp_path / "b"), str(tmp_path / "o"), str(tmp_path / "cp"), NOW)])
-    got = {r.refresh_at: r for r in read_latest_snapshot(spark, str(tmp_path / "o")).collect()}
+
+    def stored():
+        return spark.read.schema(schemas.LOG_SCHEMA).parquet(folder)
+
+    run_to_end([stream_overview(spark, stream, stored, str(tmp_path / "o"), str(tmp_path / "cp"), NOW)])
+    got = {r.refresh_at: r for r in current_overview(spark, str(tmp_path / "o")).collect()}
     logs = logs_df(spark, rows)
     # Brute force: every multiple of 30 s within two hours of any row.
     times = [r[0] for r in rows]
@@ -102,12 +105,21 @@ def test_overview_stream_matches_each_refresh(spark, tmp_path):
 
 
 def test_error_spike_stream_equals_backfill(spark, sf001, tmp_path):
-    path = tables.table_path(sf001, "app_logs")
-    stream = parquet_stream(spark, path, schemas.LOG_SCHEMA)
-    run_to_end([stream_error_spikes(spark, stream, str(tmp_path / "b"), str(tmp_path / "s"), str(tmp_path / "cp"),
-                                    trigger=NOW)])
-    streamed = read_latest_snapshot(spark, str(tmp_path / "s"))
+    # Three files in insert order, one per micro-batch: late rows revise earlier ticks.
     logs = tables.app_logs(spark, sf001)
+    rows = logs.collect()
+    source = str(tmp_path / "source")
+    third = (len(rows) + 2) // 3
+    for i in range(3):
+        spark.createDataFrame(rows[i * third:(i + 1) * third], schemas.LOG_SCHEMA).coalesce(1) \
+            .write.parquet(f"{source}/part={i}")
+
+    def stored():
+        return spark.read.schema(schemas.LOG_SCHEMA).parquet(f"{source}/part=*")
+
+    stream = parquet_stream(spark, f"{source}/part=*", schemas.LOG_SCHEMA, files_per_trigger=1)
+    run_to_end([stream_error_spikes(spark, stream, stored, str(tmp_path / "s"), str(tmp_path / "cp"), trigger=NOW)])
+    streamed = current_spikes(spark, str(tmp_path / "s"))
     span = logs.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     lo = span.lo.replace(tzinfo=dt.timezone.utc, second=0, microsecond=0)
     hi = span.hi.replace(tzinfo=dt.timezone.utc, second=0, microsecond=0) + dt.timedelta(minutes=60)
