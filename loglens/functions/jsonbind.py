@@ -8,14 +8,15 @@ have its field's JSON type (or be null); otherwise binding fails as a whole.
 
 Everything runs as JVM expressions: ``try_parse_json`` builds a VARIANT, which is
 viewed as ``map<string, variant>`` so that each value's JSON type can be checked
-with ``schema_of_variant``.
+with ``schema_of_variant``. The per-field expressions are written as SQL text, so
+building the plan takes a few calls into the JVM instead of thousands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.plan import projection_barrier
@@ -25,40 +26,30 @@ INTEGER = "integer"
 NUMBER = "number"
 STRING_ARRAY = "string_array"
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_INTEGER_TYPES = "'BIGINT', 'INT', 'SMALLINT', 'TINYINT'"
 
+_TYPE_CHECKS = {
+    STRING: "{t} = 'STRING'",
+    INTEGER: "{t} IN (" + _INTEGER_TYPES + ")",
+    NUMBER: "({t} IN (" + _INTEGER_TYPES + ", 'DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL'))",
+    STRING_ARRAY: "{t} IN ('ARRAY<STRING>', 'ARRAY<VOID>')",
+}
+_VALUE_TYPES = {STRING: "string", INTEGER: "bigint", NUMBER: "double", STRING_ARRAY: "array<string>"}
 
-def _normalized(key: Column) -> Column:
-    return F.lower(F.replace(key, F.lit("_"), F.lit("")))
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def _matches(target: str):
-    return lambda k: _normalized(k) == F.lit(target)
 
-
-def _type_ok(kind: str, vtype: Column) -> Column:
-    is_null = vtype.isNull() | (vtype == "VOID")
-    if kind == STRING:
-        ok = vtype == "STRING"
-    elif kind == INTEGER:
-        ok = vtype.isin(*_INTEGER_TYPES)
-    elif kind == NUMBER:
-        ok = vtype.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | vtype.startswith("DECIMAL")
-    elif kind == STRING_ARRAY:
-        ok = vtype.isin("ARRAY<STRING>", "ARRAY<VOID>")
-    else:
-        raise ValueError(f"unknown field kind {kind!r}")
-    return is_null | ok
-
-
-def _value(kind: str, v: Column) -> Column:
-    if kind == STRING:
-        return F.try_variant_get(v, "$", "string")
-    if kind == INTEGER:
-        return F.try_variant_get(v, "$", "bigint")
-    if kind == NUMBER:
-        return F.try_variant_get(v, "$", "double")
-    return F.try_variant_get(v, "$", "array<string>")
+def _key_expr(text: str, keys: str, norm_keys: str, target: str) -> str:
+    """SQL choosing the key spelling of one field: the only match, or the one written last."""
+    first = f"array_position({norm_keys}, '{target}')"
+    again = f"array_position(slice({norm_keys}, {first} + 1, greatest(size({norm_keys}), 1)), '{target}')"
+    last_written = (f"array_max(transform(filter({keys}, k -> lower(replace(k, '_', '')) = '{target}'), "
+                    f"k -> struct(instr({_quote(text)}, concat('\"', k, '\"')) AS pos, k AS key))).key")
+    return (f"CASE WHEN {first} = 0 THEN CAST(NULL AS STRING) "
+            f"WHEN {again} = 0 THEN try_element_at({keys}, CAST({first} AS INT)) "
+            f"ELSE {last_written} END")
 
 
 def bind_object(df: DataFrame, text: str, fields: Sequence[tuple[str, str]], into: str) -> DataFrame:
@@ -68,43 +59,29 @@ def bind_object(df: DataFrame, text: str, fields: Sequence[tuple[str, str]], int
     false every member is null. The work is staged over a few projections so that the
     parsed document is built once per row and shared by all fields.
     """
+    for _, kind in fields:
+        if kind not in _TYPE_CHECKS:
+            raise ValueError(f"unknown field kind {kind!r}")
     tmp = f"_{into}"
-    staged = df.withColumn(f"{tmp}_v", F.try_parse_json(F.col(text)))
+    m, k, nk = f"{tmp}_m", f"{tmp}_k", f"{tmp}_nk"
     # Only an object casts to a map, so a non-null map is the object check.
-    staged = staged.withColumn(f"{tmp}_m", F.try_variant_get(F.col(f"{tmp}_v"), "$", "map<string,variant>"))
-    staged = staged.withColumn(f"{tmp}_obj", F.col(f"{tmp}_m").isNotNull()).withColumn(
-        f"{tmp}_k", F.map_keys(F.col(f"{tmp}_m")))
-    staged = staged.withColumn(f"{tmp}_nk", F.transform(F.col(f"{tmp}_k"), _normalized))
-    keys, norm_keys = F.col(f"{tmp}_k"), F.col(f"{tmp}_nk")
-    key_cols = []
+    staged = df.select("*", F.expr(f"try_variant_get(try_parse_json({_quote(text)}), '$', 'map<string,variant>')").alias(m))
+    staged = staged.select("*", F.expr(f"map_keys({m})").alias(k),
+                           F.expr(f"transform(map_keys({m}), x -> lower(replace(x, '_', '')))").alias(nk))
+    raws = []
     for name, _ in fields:
-        target = F.lit(name.replace("_", "").lower())
-        first = F.array_position(norm_keys, target)
-        again = F.array_position(F.slice(norm_keys, first + 1, F.greatest(F.size(norm_keys), F.lit(1))), target)
-        # Rare: several spellings. The one whose quoted key appears last in the raw text wins.
-        spellings = F.filter(keys, _matches(name.replace("_", "").lower()))
-        located = F.transform(
-            spellings,
-            lambda k: F.struct(
-                F.instr(F.col(text), F.concat(F.lit('"'), k, F.lit('"'))).alias("pos"), k.alias("key")
-            ),
-        )
-        key = (F.when(first == 0, F.lit(None).cast("string"))
-                .when(again == 0, F.try_element_at(keys, first.cast("int")))
-                .otherwise(F.array_max(located)["key"]))
-        key_cols.append(F.when(key.isNotNull(), F.try_element_at(F.col(f"{tmp}_m"), key)).alias(f"{tmp}_r_{name}"))
-    staged = staged.select("*", *key_cols)
-    checks = [F.col(f"{tmp}_obj")]
+        target = name.replace("_", "").lower()
+        key = _key_expr(text, k, nk, target)
+        raws.append(F.expr(f"CASE WHEN {m} IS NULL THEN NULL ELSE try_element_at({m}, {key}) END").alias(f"{tmp}_r_{name}"))
+    staged = staged.select("*", *raws)
+    checks = [f"{m} IS NOT NULL"]
     for name, kind in fields:
-        checks.append(_type_ok(kind, F.schema_of_variant(F.col(f"{tmp}_r_{name}"))))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    staged = staged.withColumn(f"{tmp}_ok", F.coalesce(ok, F.lit(False)))
-    okc = F.col(f"{tmp}_ok")
-    bound = F.struct(
-        okc.alias("ok"),
-        *[F.when(okc, _value(kind, F.col(f"{tmp}_r_{name}"))).alias(name) for name, kind in fields],
-    )
-    helper = [c for c in staged.columns if c.startswith(f"{tmp}_")]
-    return projection_barrier(staged.withColumn(into, bound).drop(*helper))
+        t = f"schema_of_variant({tmp}_r_{name})"
+        checks.append(f"coalesce({t} IS NULL OR {t} = 'VOID' OR {_TYPE_CHECKS[kind].format(t=t)}, false)")
+    staged = staged.select("*", F.expr(" AND ".join(f"({c})" for c in checks)).alias(f"{tmp}_ok"))
+    members = ", ".join(
+        [f"{tmp}_ok AS ok"]
+        + [f"CASE WHEN {tmp}_ok THEN try_variant_get({tmp}_r_{name}, '$', '{_VALUE_TYPES[kind]}') END AS {_quote(name)}"
+           for name, kind in fields])
+    keep = [c for c in df.columns if c != into]
+    return projection_barrier(staged.select(*[F.col(_quote(c)) for c in keep], F.expr(f"struct({members})").alias(into)))
