@@ -100,3 +100,21 @@ def test_replies_match_python_model(spark, extract):
         if got != (outcome, fields):
             bad.append((r.reply_id, r.reply_text, (outcome, fields), got))
     assert not bad, bad[:3]
+
+
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
+def test_get_and_resolve_follow_the_notice_model(spark, extract):
+    from loglens import jobs
+
+    d = os.path.join(data_root(), extract)
+    store = {r.id: r.ai_status for r in tables.incident_store(spark, d).select("id", "ai_status").collect()}
+    valid = []
+    for r in tables.incident_push_requests(spark, d).collect():
+        reason, fields = notice_model(r.body)
+        if reason is None:
+            valid.append((r.request_id, fields["incident_id"]))
+    got = sorted(r.id for r in jobs.get_incidents(spark, d).select("id").collect())
+    assert got == sorted({i for _, i in valid if i in store})
+    resolved = {r.request_id: (r.incident_id, r.found, r.stored_ai_status)
+                for r in jobs.resolve_incident_notices(spark, d).collect()}
+    assert resolved == {rid: (i, i in store, store.get(i)) for rid, i in valid}
