@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
+-- Expected result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
 -- The evaluation instant is one minute after the busiest error minute of any single service.
 WITH l AS (SELECT *, epoch_us(ts) AS us FROM app_logs),
 p AS (

@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
+-- Expected result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
 -- Error-spike detection replayed at every whole minute from the first stored row to one past the last.
 WITH l AS (SELECT *, epoch_us(ts) AS us FROM app_logs),
 span AS (SELECT (min(us) // 60000000) * 60000000 AS lo, (max(us) // 60000000) * 60000000 + 60000000 AS hi FROM l),

@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
+-- Expected result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
 WITH now_p AS (SELECT epoch_us(max(updated_at)) AS now_us FROM incident_store),
 cur AS (
   SELECT id, coalesce(service, 'unknown') AS service,

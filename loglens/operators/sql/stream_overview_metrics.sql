@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
+-- Expected result in DuckDB SQL over the raw tables, for testing the Spark job of the same name.
 -- Refresh instants are multiples of 30 seconds; a row counts in every refresh e with e - 1 h < ts < e.
 WITH l AS (SELECT *, epoch_us(ts) AS us FROM app_logs),
 e AS (

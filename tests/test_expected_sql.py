@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file must return the same rows as DuckDB over the same tables."""
+"""Each job with an expected-result SQL file must return the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -14,7 +14,7 @@ NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 @pytest.mark.parametrize("extract", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, extract):
+def test_job_matches_expected_sql(spark, name, extract):
     tables_dir = os.path.join(data_root(), extract)
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         sql = f.read()

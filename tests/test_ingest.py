@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import ingest
 from loglens.sources import tables
-from tests import reference_ingest as ref
+from tests import python_model_ingest as ref
 from tests.conftest import data_root
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from loglens.operators import analysis, notices
 from loglens.sources import tables
-from tests import reference_ingest as ref
+from tests import python_model_ingest as ref
 from tests.conftest import data_root
 
 NOTICE_FIELDS = {"incident_id": str, "service": str, "severity": str}
