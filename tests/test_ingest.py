@@ -90,3 +90,17 @@ def test_valid_plus_rejected_equals_input(spark, sf001):
     assert logs.count() + rejects.count() == requests.count()
     signed = logs.select("message", "error_signature").limit(200).collect()
     assert all(r.error_signature == ref.signature(r.message) for r in signed)
+
+
+def test_text_messages_ingest_like_the_table(spark, sf0001, tmp_path):
+    from loglens.sources.messages import read_messages
+
+    requests = tables.log_push_requests(spark, sf0001)
+    requests.select("body").write.text(str(tmp_path / "lines"))
+    from_text = read_messages(spark, str(tmp_path / "lines"), fmt="text")
+    logs_text, rejects_text = ingest.ingest(from_text)
+    logs_table, rejects_table = ingest.ingest(requests)
+    assert sorted(map(tuple, logs_text.collect())) == sorted(map(tuple, logs_table.collect()))
+    assert rejects_text.count() == rejects_table.count()
+    streamed = read_messages(spark, str(tmp_path / "lines"), stream=True, fmt="text")
+    assert streamed.isStreaming and streamed.columns == ["request_id", "received_at", "body"]
