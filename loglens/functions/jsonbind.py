@@ -74,7 +74,8 @@ def bind_object(df: DataFrame, text: str, fields: Sequence[tuple[str, str]], int
         key = _key_expr(text, k, nk, target)
         raws.append(F.expr(f"CASE WHEN {m} IS NULL THEN NULL ELSE try_element_at({m}, {key}) END").alias(f"{tmp}_r_{name}"))
     staged = staged.select("*", *raws)
-    checks = [f"{m} IS NOT NULL"]
+    # The parser tolerates text after a complete value; an object must end the text.
+    checks = [f"{m} IS NOT NULL", rf"regexp_like({_quote(text)}, '\\}}[ \\t\\n\\r]*\\z')"]
     for name, kind in fields:
         t = f"schema_of_variant({tmp}_r_{name})"
         checks.append(f"coalesce({t} IS NULL OR {t} = 'VOID' OR {_TYPE_CHECKS[kind].format(t=t)}, false)")

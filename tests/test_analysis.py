@@ -20,6 +20,7 @@ REPLIES = [
     (8, "a", '{"summary": "cut', None),
     (9, "a", '{"summary": 5}', None),
     (10, "a", '  ```\n{"root_cause": "rc", "debugging_queries": ["SELECT 1"]}\n```  ', None),
+    (11, "a", '{"summary": "s"} and some closing words', None),
 ]
 
 
@@ -30,8 +31,9 @@ def replies_df(spark, rows):
 
 def test_reply_parsing(spark):
     out = {r.reply_id: r for r in analysis.parse_model_replies(replies_df(spark, REPLIES)).collect()}
-    assert [out[i].outcome for i in range(1, 11)] == [
-        "COMPLETED", "COMPLETED", "FAILED", "FAILED", "FAILED", "COMPLETED", "PENDING", "FAILED", "FAILED", "COMPLETED"]
+    assert [out[i].outcome for i in range(1, 12)] == [
+        "COMPLETED", "COMPLETED", "FAILED", "FAILED", "FAILED", "COMPLETED", "PENDING", "FAILED", "FAILED", "COMPLETED",
+        "FAILED"]
     assert (out[1].summary, out[1].root_cause, out[1].mitigation_steps, out[1].confidence) == ("s1", "r1", ["x"], 0.5)
     assert (out[2].summary, out[2].mitigation_steps, out[2].confidence, out[2].debugging_queries) == ("", [], 0.0, [])
     assert out[6].confidence == 85.0

@@ -44,10 +44,11 @@ def test_loose_binding_and_types(spark):
     payloads = ['{"latency_ms": 5}', '{"latencyMs": 6}', '{"LATENCYMS": 7}', '{"latencyMs": "12"}',
                 '{"latency_ms": 1, "latencyMs": 2}', '{"latencyMs": 2, "latency_ms": 1}', "[1]", "null",
                 '{"ts": "x", "ts": "y"}', '{"service": "a", "extra": {"nested": [1, 2]}, "errorSignature": "abc"}',
-                '{"latencyMs": 1.0}', '{"a": 1']
+                '{"latencyMs": 1.0}', '{"a": 1', '{"a": 1} trailing', '{"a": 1}  \n']
     df = requests_df(spark, [envelope(p) for p in payloads])
     out = ingest.parse_log_payloads(ingest.decode_envelopes(df)).orderBy("request_id").collect()
-    assert [r.ok for r in out] == [True, True, True, False, True, True, False, False, False, True, False, False]
+    assert [r.ok for r in out] == [True, True, True, False, True, True, False, False, False, True, False, False,
+                                   False, True]
     assert [r.latency_ms for r in out[:3]] == [5, 6, 7]
     assert out[4].latency_ms == 2 and out[5].latency_ms == 1
 
