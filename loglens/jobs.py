@@ -627,3 +627,11 @@ def run_model(spark: SparkSession, d: str) -> DataFrame:
 
 def service_health_hourly(spark: SparkSession, d: str) -> DataFrame:
     return metrics.service_health_hourly(_logs(spark, d))
+
+
+def signature_trend(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.signature_trend(_logs(spark, d))
+
+
+def incident_timeline(spark: SparkSession, d: str) -> DataFrame:
+    return evidence.incident_timeline(_current(spark, d), _logs(spark, d))

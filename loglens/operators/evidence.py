@@ -125,3 +125,31 @@ def error_digest_text(top_errors_col, n: int = 5, width: int = 100):
 def error_digest(evidence: DataFrame, n: int = 5, width: int = 100) -> DataFrame:
     """Per incident, the first ``n`` top errors as prompt lines: count, status, message cut to ``width``."""
     return evidence.select("id", error_digest_text(F.col("top_errors"), n, width).alias("digest"))
+
+
+def incident_timeline(incidents: DataFrame, logs: DataFrame, lead_minutes: int = 60) -> DataFrame:
+    """Minute-by-minute traffic of each incident's service, from ``lead_minutes`` before its
+    start minute to its end minute, zeros where the service logged nothing.
+
+    Logs are reduced to (service, minute) counts over the incidents' span first, so the
+    join touches one row per service-minute, not one per log row.
+    """
+    from loglens.functions.times import from_minute_index
+    from loglens.operators.backfill import minute_error_counts
+
+    spans = incidents.select("id", "service", minute_index(F.col("start_ts")).alias("_s"),
+                             minute_index(F.col("end_ts")).alias("_e")).filter(F.col("_s") <= F.col("_e"))
+    minutes = spans.select("id", "service", "_s", F.explode(
+        F.sequence(F.col("_s") - lead_minutes, F.col("_e"))).alias("idx"))
+    bounds = spans.agg(F.min("_s").alias("lo"), F.max("_e").alias("hi")).first()
+    if bounds is not None and bounds["lo"] is not None:
+        lo_us = (bounds["lo"] - lead_minutes) * 60_000_000
+        hi_us = (bounds["hi"] + 1) * 60_000_000
+        logs = logs.filter((F.col("ts") >= F.timestamp_micros(F.lit(lo_us))) & (F.col("ts") < F.timestamp_micros(F.lit(hi_us))))
+    counts = minute_error_counts(logs)
+    joined = minutes.join(counts, ["service", "idx"], "left")
+    return joined.select(
+        "id", from_minute_index(F.col("idx")).alias("minute"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("total_requests"),
+        F.coalesce(F.col("e"), F.lit(0)).cast("long").alias("error_count"),
+        (F.col("idx") >= F.col("_s")).alias("in_window"))

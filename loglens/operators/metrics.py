@@ -120,3 +120,17 @@ def service_health_hourly(logs: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)").cast("long").alias("p95"),
     ).withColumn("error_rate", F.col("error_count").cast("double") / F.col("total_requests").cast("double")).select(
         "service", "hour", "total_requests", "error_count", "error_rate", "p95")
+
+
+def signature_trend(logs: DataFrame) -> DataFrame:
+    """Per (service, signature, UTC hour): error rows, the signature's first hour and whether this is it.
+
+    Hot signatures cost one row per hour: rows are aggregated before the window that finds
+    each signature's first hour.
+    """
+    hourly = signed_errors(logs).groupBy("service", "error_signature", hour_of(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("occurrence_count"))
+    first = F.min("hour").over(Window.partitionBy("service", "error_signature"))
+    return (hourly.withColumn("first_hour", first)
+                  .withColumn("is_first_hour", F.col("hour") == F.col("first_hour"))
+                  .select("service", "error_signature", "hour", "occurrence_count", "first_hour", "is_first_hour"))
