@@ -522,7 +522,8 @@ def stream_ingest_logs(spark: SparkSession, d: str) -> DataFrame:
     from loglens.sources.storage import read_parquet_or_empty
     root = _fresh(spark, "stream-ingest")
     messages = parquet_stream(spark, tables.table_path(d, "log_push_requests"), tables.TABLE_SCHEMAS["log_push_requests"])
-    run_to_end(stream_ingest(messages, f"{root}/logs", f"{root}/rejects", f"{root}/checkpoints", AVAILABLE_NOW))
+    run_to_end(stream_ingest(messages, f"{root}/logs", f"{root}/rejects", f"{root}/checkpoints", AVAILABLE_NOW,
+                             spread=spark.sparkContext.defaultParallelism))
     return read_parquet_or_empty(spark, f"{root}/logs", schemas.STORED_LOG_SCHEMA).select(
         *schemas.STORED_LOG_SCHEMA.fieldNames())
 
