@@ -122,17 +122,21 @@ def backfill_error_spikes(logs: DataFrame, start: dt.datetime, end: dt.datetime,
     return spikes_from_buckets(buckets, lo, hi, preset, recent, lookback)
 
 
-def _exact_p95(hist: DataFrame, keys: list[str]) -> DataFrame:
+def _exact_p95(hist: DataFrame, keys: list[str], first_of: str | None = None) -> DataFrame:
     """Smallest value v with count(<= v) >= 95% of the group's values, from (value, count) rows.
 
     A running count over values ascending (ties included by the range frame) picks the
-    first value reaching the rank, in integer arithmetic.
+    first value reaching the rank, in integer arithmetic. ``first_of`` also returns the
+    group's smallest value of that column from the same pass.
     """
     upto = Window.partitionBy(*keys).orderBy("v").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
-    ranked = hist.select(*keys, "v", F.sum("c").over(upto).alias("cum"), F.sum("c").over(whole).alias("n"))
-    return (ranked.filter(F.col("cum") * 100 >= F.col("n") * 95)
-                  .groupBy(*keys).agg(F.min("v").alias("p95"), F.first("n").alias("n")))
+    extra = [F.min(first_of).over(whole).alias("_first")] if first_of else []
+    ranked = hist.select(*keys, "v", F.sum("c").over(upto).alias("cum"), F.sum("c").over(whole).alias("n"), *extra)
+    aggs = [F.min("v").alias("p95"), F.first("n").alias("n")]
+    if first_of:
+        aggs.append(F.first("_first").alias(f"first_{first_of}"))
+    return ranked.filter(F.col("cum") * 100 >= F.col("n") * 95).groupBy(*keys).agg(*aggs)
 
 
 def backfill_latency_regressions(logs: DataFrame, start: dt.datetime, end: dt.datetime,
@@ -148,10 +152,8 @@ def backfill_latency_regressions(logs: DataFrame, start: dt.datetime, end: dt.da
     recent_hist = hist.select("service", "v", "c", "idx",
                               F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + r)).alias("tick"))
     recent_hist = recent_hist.filter((F.col("tick") >= lo) & (F.col("tick") <= hi))
-    first_minute = recent_hist.groupBy("service", "tick").agg(F.min("idx").alias("first_idx"))
-    recent = (_exact_p95(recent_hist, ["service", "tick"])
-              .filter(F.col("n") >= thresholds.min_requests)
-              .join(first_minute, ["service", "tick"]))
+    recent = (_exact_p95(recent_hist, ["service", "tick"], first_of="idx")
+              .filter(F.col("n") >= thresholds.min_requests))
     # Baseline only for ticks that can fire: spread each candidate tick over its baseline
     # minutes and join the minute histograms, instead of copying every histogram row.
     wanted = recent.select("service", "tick")
