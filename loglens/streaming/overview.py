@@ -60,9 +60,10 @@ def stream_overview(spark: SparkSession, logs: DataFrame, stored_logs, overview_
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         us = F.unix_micros(F.col("ts"))
-        first = F.floor(us / F.lit(SLOT_MICROS)).cast("long") + 1
-        last = first + F.lit(SLOTS_PER_HOUR - 1) - (F.pmod(us, F.lit(SLOT_MICROS)) == 0).cast("long")
-        touched = batch.select(F.explode(F.sequence(first, last)).alias("slot")).distinct()
+        slots = batch.select(F.floor(us / F.lit(SLOT_MICROS)).cast("long").alias("first"),
+                             (F.pmod(us, F.lit(SLOT_MICROS)) == 0).cast("long").alias("edge")).distinct()
+        last = F.col("first") + 1 + F.lit(SLOTS_PER_HOUR - 1) - F.col("edge")
+        touched = slots.select(F.explode(F.sequence(F.col("first") + 1, last)).alias("slot")).distinct()
         span = touched.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
         if span["lo"] is None:
             return
