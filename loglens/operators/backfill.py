@@ -203,13 +203,22 @@ def backfill_novel_signatures(logs: DataFrame, start: dt.datetime, end: dt.datet
 
 
 def backfill_anomalies(logs: DataFrame, start: dt.datetime, end: dt.datetime,
-                       detectors=("error_spike",)) -> DataFrame:
-    """Per-tick anomalies of the chosen detectors in the common anomaly schema, plus ``tick``."""
+                       detectors=("error_spike",), spike_ticks: DataFrame | None = None) -> DataFrame:
+    """Per-tick anomalies of the chosen detectors in the common anomaly schema, plus ``tick``.
+
+    ``spike_ticks`` (service, idx) limits error-spike evaluation to those ticks, e.g. the
+    ones a newly arrived batch of rows can change; they must lie in [start, end].
+    """
     from loglens.operators import anomalies as an
 
     parts = []
     if "error_spike" in detectors:
-        parts.append(backfill_error_spikes(logs, start, end).withColumn("anomaly_type", F.lit("ERROR_SPIKE")))
+        if spike_ticks is None:
+            spikes = backfill_error_spikes(logs, start, end)
+        else:
+            buckets = minute_error_counts(_scan(logs, _index(start), _index(end), _minutes(config.LOOKBACK)))
+            spikes = evaluate_spike_ticks(buckets, spike_ticks).filter("fires").select(*SPIKE_COLUMNS)
+        parts.append(spikes.withColumn("anomaly_type", F.lit("ERROR_SPIKE")))
     if "latency" in detectors:
         parts.append(backfill_latency_regressions(logs, start, end).withColumn("anomaly_type", F.lit("LATENCY_SPIKE")))
     if "novel_signature" in detectors:
@@ -225,7 +234,7 @@ BACKFILL_INCIDENT_COLUMNS = ["id", "first_tick", "service", "severity", "anomaly
 
 
 def backfill_incident_records(logs: DataFrame, start: dt.datetime, end: dt.datetime,
-                              detectors=("error_spike",)) -> DataFrame:
+                              detectors=("error_spike",), spike_ticks: DataFrame | None = None) -> DataFrame:
     """The incident record each id would have got from the live detector: earliest tick wins.
 
     Among ticks producing one id: the earliest, then the highest occurrence count, then the
@@ -233,5 +242,5 @@ def backfill_incident_records(logs: DataFrame, start: dt.datetime, end: dt.datet
     """
     from loglens.operators import anomalies as an
 
-    found = an.add_severity(an.add_incident_id(backfill_anomalies(logs, start, end, detectors)))
+    found = an.add_severity(an.add_incident_id(backfill_anomalies(logs, start, end, detectors, spike_ticks)))
     return an.new_incident_records(found, F.col("tick"), first=[F.asc("tick")])

@@ -80,7 +80,11 @@ def stream_detect_incidents(spark: SparkSession, logs: DataFrame, stored_logs, s
         start = first.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
         reach = dt.timedelta(hours=24) if "novel_signature" in detectors else dt.timedelta(hours=1)
         end = last.replace(second=0, microsecond=0) + dt.timedelta(minutes=1) + reach
-        store.insert_new(backfill.backfill_incident_records(stored_logs(), start, end, detectors))
+        # Error spikes: only the ticks of the service-minutes this batch touched.
+        b = int(config.LOOKBACK.total_seconds() // 60)
+        touched = batch.select("service", minute_index(F.col("ts")).alias("m")).distinct()
+        spike_ticks = touched.select("service", F.explode(F.sequence(F.col("m") + 1, F.col("m") + b)).alias("idx"))
+        store.insert_new(backfill.backfill_incident_records(stored_logs(), start, end, detectors, spike_ticks))
 
     writer = logs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(detect)
     if trigger:
