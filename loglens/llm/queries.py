@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.llm import simhash
+from loglens.llm import quality, simhash, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,13 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose SimHash fingerprints over four-word shingles differ in at most 4 bits."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, radius=4)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it passes the quality rules of its host."""
+    return quality.quality_report(_table(spark, tables_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's record after all pages were archived and the archives read back."""
+    return warc.archive_round_trip(_table(spark, tables_dir, "pages"))
