@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglens.llm import quality, simhash, warc
+from loglens.llm import language, lines, quality, simhash, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,23 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's record after all pages were archived and the archives read back."""
     return warc.archive_round_trip(_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, from its text, its declared language and its source."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language.identify(docs, declared=F.col("lang"), host=F.col("source"))
+    return found.select("doc_id", F.col("lang").alias("declared"), "language", "confidence", language.accepted().alias("kept"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each web page, from its markup's text and declaration, its address suffix and its host."""
+    pages = _table(spark, tables_dir, "pages")
+    found = language.identify(pages, declared=language.markup_language(F.col("html")), host=language.address_host(F.col("url")),
+                              suffix=language.address_suffix(F.col("url")), text_col="html")
+    return found.select("page_id", "language", "confidence", language.accepted().alias("kept"))
+
+
+def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return lines.drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
