@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import language, lines, quality, simhash, warc
+from loglens.llm import language, lines, pieces, quality, simhash, tokens, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +47,17 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return lines.drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as piece ids, with a check that they decode to its text."""
+    return pieces.encode_documents(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each line of each document, counted from one encoding of the whole document."""
+    return tokens.section_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
