@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import language, lines, pieces, quality, simhash, tokens, warc
+from loglens.llm import decontaminate, language, lines, pieces, quality, simhash, tokens, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each line of each document, counted from one encoding of the whole document."""
     return tokens.section_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document and benchmark item of which it holds an exact or edited copy, with the alignment's score."""
+    found = decontaminate.benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
