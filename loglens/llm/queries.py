@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontaminate, language, lines, pieces, quality, simhash, tokens, warc
+from loglens.llm import decontaminate, language, lines, pieces, quality, secrets, simhash, tokens, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document and benchmark item of which it holds an exact or edited copy, with the alignment's score."""
     found = decontaminate.benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in each document, by kind and place."""
+    return secrets.find_secrets(_table(spark, tables_dir, "documents"))
