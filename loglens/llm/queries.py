@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontaminate, language, lines, pieces, quality, secrets, simhash, tokens, warc
+from loglens.llm import decontaminate, language, lines, pieces, quality, secrets, simhash, substrings, tokens, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, keys and tokens in each document, by kind and place."""
     return secrets.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document once strings of 50 bytes that start in an earlier document are removed."""
+    found = substrings.drop_repeated_strings(_table(spark, tables_dir, "documents"), length=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda s, x: s + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
