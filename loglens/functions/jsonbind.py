@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.plan import projection_barrier
@@ -45,13 +45,29 @@ def _key_expr(text: str, keys: str, norm_keys: str, target: str) -> str:
     """SQL choosing the key spelling of one field: the only match, or the one written last."""
     first = f"array_position({norm_keys}, '{target}')"
     again = f"array_position(slice({norm_keys}, {first} + 1, greatest(size({norm_keys}), 1)), '{target}')"
-    last_written = (f"array_max(transform(filter({keys}, k -> lower(replace(k, '_', '')) = '{target}'), "
-                    f"k -> struct(instr({_quote(text)}, concat('\"', k, '\"')) AS pos, k AS key))).key")
+    last_written = f"element_at(filter(json_object_keys({_quote(text)}), k -> lower(replace(k, '_', '')) = '{target}'), -1)"
     return (f"CASE WHEN {first} = 0 THEN CAST(NULL AS STRING) "
             f"WHEN {again} = 0 THEN try_element_at({keys}, CAST({first} AS INT)) "
             f"ELSE {last_written} END")
 
 
+def single_json_sql(text: str) -> str:
+    """SQL for the VARIANT of a text that is exactly one JSON value, else null.
+
+    The parser ignores text after a complete value. Inside a list the value must be followed by
+    a bracket or a comma, inside an object by a brace or a comma and a key; no text after the
+    value satisfies both, so only a text that ends with its value parses either way.
+    """
+    return (f"CASE WHEN try_parse_json(concat('{{\"v\":', {text}, '}}')) IS NOT NULL "
+            f"THEN try_variant_get(try_parse_json(concat('[', {text}, ']')), '$[0]', 'variant') END")
+
+
+def single_json(text: Column) -> Column:
+    """``single_json_sql`` for a column."""
+    return F.when(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull(),
+                  F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant"))
+
+
 def bind_object(df: DataFrame, text: str, fields: Sequence[tuple[str, str]], into: str) -> DataFrame:
     """Bind the JSON text in column ``text`` to ``fields`` (name, kind) pairs.
 
@@ -65,7 +81,7 @@ def bind_object(df: DataFrame, text: str, fields: Sequence[tuple[str, str]], int
     tmp = f"_{into}"
     m, k, nk = f"{tmp}_m", f"{tmp}_k", f"{tmp}_nk"
     # Only an object casts to a map, so a non-null map is the object check.
-    staged = df.select("*", F.expr(f"try_variant_get(try_parse_json({_quote(text)}), '$', 'map<string,variant>')").alias(m))
+    staged = df.select("*", F.expr(f"try_variant_get({single_json_sql(_quote(text))}, '$', 'map<string,variant>')").alias(m))
     staged = staged.select("*", F.expr(f"map_keys({m})").alias(k),
                            F.expr(f"transform(map_keys({m}), x -> lower(replace(x, '_', '')))").alias(nk))
     raws = []
@@ -74,8 +90,7 @@ def bind_object(df: DataFrame, text: str, fields: Sequence[tuple[str, str]], int
         key = _key_expr(text, k, nk, target)
         raws.append(F.expr(f"CASE WHEN {m} IS NULL THEN NULL ELSE try_element_at({m}, {key}) END").alias(f"{tmp}_r_{name}"))
     staged = staged.select("*", *raws)
-    # The parser tolerates text after a complete value; an object must end the text.
-    checks = [f"{m} IS NOT NULL", rf"regexp_like({_quote(text)}, '\\}}[ \\t\\n\\r]*\\z')"]
+    checks = [f"{m} IS NOT NULL"]
     for name, kind in fields:
         t = f"schema_of_variant({tmp}_r_{name})"
         checks.append(f"coalesce({t} IS NULL OR {t} = 'VOID' OR {_TYPE_CHECKS[kind].format(t=t)}, false)")

@@ -15,16 +15,3 @@ def projection_barrier(df: DataFrame) -> DataFrame:
     cols = df.columns
     packed = F.struct(*[F.col(f"`{c}`") for c in cols])
     return df.select(F.inline(F.array(packed)))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a frame read from few files over all task slots before CPU-heavy per-row work.
-
-    Only a frame with fewer partitions than the cluster's default parallelism is
-    repartitioned (round robin); large inputs keep their scan partitioning and no
-    shuffle is added.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -16,18 +16,23 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # ISO-8601 as accepted on ingest: date, 'T', time, up to 7 fractional digits,
 # optionally 'Z' or a signed HH:MM offset.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _floor_micros(ts: Column | str, unit_micros: int) -> Column:
+    """Microseconds since the epoch at the start of the timestamp's unit, in whole numbers throughout."""
+    us = F.unix_micros(_col(ts))
+    return us - F.pmod(us, F.lit(unit_micros))
+
+
 def truncate(ts: Column | str, unit_micros: int) -> Column:
     """Floor a timestamp to a whole unit (minute, hour, day) counted from the epoch in UTC."""
-    us = F.unix_micros(_col(ts))
-    return F.timestamp_micros(F.floor(us / F.lit(unit_micros)).cast("long") * F.lit(unit_micros))
+    return F.timestamp_micros(_floor_micros(ts, unit_micros))
 
 
 def minute_of(ts: Column) -> Column:
@@ -40,13 +45,13 @@ def hour_of(ts: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = (_floor_micros(ts, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 
 def minute_index(ts: Column) -> Column:
     """Whole minutes since the epoch, for range frames over minute buckets."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_MINUTE)).cast("long")
+    return (_floor_micros(ts, MICROS_PER_MINUTE) / F.lit(MICROS_PER_MINUTE)).cast("long")
 
 
 def from_minute_index(idx: Column) -> Column:

@@ -5,7 +5,8 @@ its default parameters. Time parameters come from the data, so the same job work
 any extract of the tables:
 
 * the evaluation instant is one minute after the busiest error minute of any single
-  service (the moment a live detector would be looking at the worst burst);
+  service (the moment a live detector would be looking at the worst burst), unless the
+  caller gives ``as_of``, which also saves the scan that looks for it;
 * the present for incident documents is the latest ``updated_at`` in the store;
 * backfills cover every whole minute from the first to one past the last stored row.
 """
@@ -91,8 +92,7 @@ def validate_logs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _push_requests(spark, d):
-    from loglens.functions.plan import spread_small_input
-    return spread_small_input(tables.log_push_requests(spark, d))
+    return tables.log_push_requests(spark, d)
 
 
 def ingest_logs(spark: SparkSession, d: str) -> DataFrame:
@@ -111,118 +111,118 @@ def error_signatures(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- detection at one instant ------------------------------------------------------------
 
-def split_windows(spark: SparkSession, d: str) -> DataFrame:
+def split_windows(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.window_rows(logs, evaluation_instant(logs))
+    return detectors.window_rows(logs, as_of or evaluation_instant(logs))
 
 
-def recent_error_stats(spark: SparkSession, d: str) -> DataFrame:
+def recent_error_stats(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.recent_error_stats(logs, evaluation_instant(logs))
+    return detectors.recent_error_stats(logs, as_of or evaluation_instant(logs))
 
 
-def baseline_error_stats(spark: SparkSession, d: str) -> DataFrame:
+def baseline_error_stats(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.baseline_error_stats(logs, evaluation_instant(logs))
+    return detectors.baseline_error_stats(logs, as_of or evaluation_instant(logs))
 
 
-def error_spikes_live(spark: SparkSession, d: str) -> DataFrame:
+def error_spikes_live(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.error_spikes(logs, evaluation_instant(logs), "live")
+    return detectors.error_spikes(logs, as_of or evaluation_instant(logs), "live")
 
 
-def error_spikes_strict(spark: SparkSession, d: str) -> DataFrame:
+def error_spikes_strict(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.error_spikes(logs, evaluation_instant(logs), "strict")
+    return detectors.error_spikes(logs, as_of or evaluation_instant(logs), "strict")
 
 
-def error_spikes_uncapped(spark: SparkSession, d: str) -> DataFrame:
+def error_spikes_uncapped(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.error_spikes(logs, evaluation_instant(logs), "live", cap=False)
+    return detectors.error_spikes(logs, as_of or evaluation_instant(logs), "live", cap=False)
 
 
-def latency_window_stats(spark: SparkSession, d: str) -> DataFrame:
+def latency_window_stats(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     return detectors.latency_window_stats(logs, as_of - config.LOOKBACK, as_of, exact=True)
 
 
-def latency_window_stats_approx(spark: SparkSession, d: str) -> DataFrame:
+def latency_window_stats_approx(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     return detectors.latency_window_stats(logs, as_of - config.LOOKBACK, as_of, exact=False)
 
 
-def latency_regressions(spark: SparkSession, d: str) -> DataFrame:
+def latency_regressions(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.latency_regressions(logs, evaluation_instant(logs))
+    return detectors.latency_regressions(logs, as_of or evaluation_instant(logs))
 
 
-def recent_signature_counts(spark: SparkSession, d: str) -> DataFrame:
+def recent_signature_counts(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.recent_signature_counts(logs, evaluation_instant(logs))
+    return detectors.recent_signature_counts(logs, as_of or evaluation_instant(logs))
 
 
-def known_signatures(spark: SparkSession, d: str) -> DataFrame:
+def known_signatures(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.known_signatures(logs, evaluation_instant(logs))
+    return detectors.known_signatures(logs, as_of or evaluation_instant(logs))
 
 
-def novel_signatures(spark: SparkSession, d: str) -> DataFrame:
+def novel_signatures(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return detectors.novel_signatures(logs, evaluation_instant(logs))
+    return detectors.novel_signatures(logs, as_of or evaluation_instant(logs))
 
 
 def _anomalies_with_ids(logs, as_of, which=an.DETECTORS):
     return an.add_severity(an.add_incident_id(an.detect_anomalies(logs, as_of, which)))
 
 
-def combined_anomalies(spark: SparkSession, d: str) -> DataFrame:
+def combined_anomalies(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return an.detect_anomalies(logs, evaluation_instant(logs))
+    return an.detect_anomalies(logs, as_of or evaluation_instant(logs))
 
 
-def anomaly_incident_ids(spark: SparkSession, d: str) -> DataFrame:
+def anomaly_incident_ids(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return an.add_incident_id(an.detect_anomalies(logs, evaluation_instant(logs))).select(
+    return an.add_incident_id(an.detect_anomalies(logs, as_of or evaluation_instant(logs))).select(
         "service", "window_start", "anomaly_type", "error_signature", "id")
 
 
-def anomaly_severity(spark: SparkSession, d: str) -> DataFrame:
+def anomaly_severity(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return an.add_severity(an.detect_anomalies(logs, evaluation_instant(logs))).select(
+    return an.add_severity(an.detect_anomalies(logs, as_of or evaluation_instant(logs))).select(
         "service", "anomaly_type", "error_signature", "severity")
 
 
-def new_incident_records(spark: SparkSession, d: str) -> DataFrame:
+def new_incident_records(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     return an.new_incident_records(_anomalies_with_ids(logs, as_of), as_of)
 
 
-def create_incidents(spark: SparkSession, d: str) -> DataFrame:
+def create_incidents(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     records = an.new_incident_records(_anomalies_with_ids(logs, as_of), as_of)
     return incidents.create_incidents(records, tables.incident_store(spark, d))
 
 
-def incident_notifications(spark: SparkSession, d: str) -> DataFrame:
+def incident_notifications(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     return incidents.incident_notifications(_anomalies_with_ids(logs, as_of), tables.incident_store(spark, d), as_of)
 
 
-def detection_run_summary(spark: SparkSession, d: str) -> DataFrame:
+def detection_run_summary(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     return incidents.detection_run_summary(spark, _anomalies_with_ids(logs, as_of), as_of)
 
 
-def detect_incidents_preview(spark: SparkSession, d: str) -> DataFrame:
+def detect_incidents_preview(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The rows of one detection tick without writing anything."""
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     records = an.new_incident_records(_anomalies_with_ids(logs, as_of, ("error_spike",)), as_of)
     marked = incidents.mark_new(records, tables.incident_store(spark, d))
     return marked.select("id", "service", "severity", "anomaly_type", "start_ts", "end_ts", "error_count",
@@ -252,18 +252,18 @@ def list_incidents(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- read-side metrics -----------------------------------------------------------------
 
-def overview_metrics(spark: SparkSession, d: str) -> DataFrame:
+def overview_metrics(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return metrics.overview_metrics(logs, evaluation_instant(logs))
+    return metrics.overview_metrics(logs, as_of or evaluation_instant(logs))
 
 
 def log_count(spark: SparkSession, d: str) -> DataFrame:
     return metrics.log_count(_logs(spark, d))
 
 
-def service_severity_breakdown(spark: SparkSession, d: str) -> DataFrame:
+def service_severity_breakdown(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    return metrics.service_severity_breakdown(logs, evaluation_instant(logs))
+    return metrics.service_severity_breakdown(logs, as_of or evaluation_instant(logs))
 
 
 def latest_logs(spark: SparkSession, d: str) -> DataFrame:
@@ -282,9 +282,9 @@ def signature_clusters(spark: SparkSession, d: str) -> DataFrame:
     return metrics.signature_clusters(_logs(spark, d))
 
 
-def top_signatures_per_service(spark: SparkSession, d: str) -> DataFrame:
+def top_signatures_per_service(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     return metrics.top_signatures_per_service(logs, as_of - dt.timedelta(hours=24), as_of)
 
 
@@ -418,19 +418,19 @@ def append_logs(spark: SparkSession, d: str) -> DataFrame:
         *schemas.STORED_LOG_SCHEMA.fieldNames())
 
 
-def create_incidents_stored(spark: SparkSession, d: str) -> DataFrame:
+def create_incidents_stored(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Insert this instant's new incidents into a store seeded with incident_store; returns the rows appended."""
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     records = an.new_incident_records(_anomalies_with_ids(logs, as_of), as_of)
     return _store(spark, d).insert_new(records)
 
 
-def incident_notifications_published(spark: SparkSession, d: str) -> DataFrame:
+def incident_notifications_published(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Publish this instant's notifications as JSON lines; returns the published rows."""
     from loglens.sources.notifications import write_notifications
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     root = _fresh(spark, "notifications")
     notes = incidents.incident_notifications(_anomalies_with_ids(logs, as_of), tables.incident_store(spark, d), as_of)
     notes.write.parquet(f"{root}/table")
@@ -439,11 +439,11 @@ def incident_notifications_published(spark: SparkSession, d: str) -> DataFrame:
     return written
 
 
-def detect_incidents(spark: SparkSession, d: str) -> DataFrame:
+def detect_incidents(spark: SparkSession, d: str, as_of: dt.datetime | None = None) -> DataFrame:
     """One detection tick with its writes, against a store seeded with incident_store."""
     from loglens.plans.detect import run_detection
     logs = _logs(spark, d)
-    as_of = evaluation_instant(logs)
+    as_of = as_of or evaluation_instant(logs)
     return run_detection(spark, logs, _store(spark, d), as_of, _fresh(spark, "detection-run"))
 
 
@@ -589,7 +589,7 @@ def stream_analyze_incidents(spark: SparkSession, d: str) -> DataFrame:
     now = store_present(tables.incident_store(spark, d))
     requests = parquet_stream(spark, tables.table_path(d, "incident_push_requests"),
                               tables.TABLE_SCHEMAS["incident_push_requests"])
-    q = stream_analyze(spark, requests, store, _logs(spark, d), _replay_stage(spark, d), f"{root}/answers",
+    q = stream_analyze(spark, requests, store, lambda: _logs(spark, d), _replay_stage(spark, d), f"{root}/answers",
                        f"{root}/missing", f"{root}/checkpoint", now, trigger=AVAILABLE_NOW)
     run_to_end([q])
     return store.current()

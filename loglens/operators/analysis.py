@@ -140,12 +140,11 @@ def run_model(prompts: DataFrame, model_factory: Callable[[], Callable[..., str]
 
     The model is called as ``model(prompt, temperature=..., top_p=..., max_tokens=...)``
     and returns its first candidate's text ('' when there is none). A call that raises
-    yields ``call_error`` and no text, leaving the incident pending. ``concurrency``
-    bounds the number of partitions, and so of simultaneous clients.
+    yields ``call_error`` and no text, leaving the incident pending. Prompts are dealt out to
+    ``concurrency`` tasks, and so simultaneous clients: by default one for each task slot.
     """
     frame = prompts.select("id", "prompt")
-    if concurrency:
-        frame = frame.repartition(concurrency)
+    frame = frame.repartition(concurrency or frame.sparkSession.sparkContext.defaultParallelism)
 
     def call_all(batches):
         import pandas as pd

@@ -23,7 +23,7 @@ MISSING_SERVICE = "Missing required field: service"
 MISSING_MESSAGE = "Missing required field: message"
 
 # Standard base64: groups of four, '=' padding only at the end, nothing else.
-BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # The ten log fields a payload may carry, with their JSON types. error_signature is
 # deliberately absent: a supplied value is never trusted.
@@ -45,7 +45,7 @@ MIN_INSTANT_MICROS = -62135596800000000  # 0001-01-01T00:00:00Z, an unset .NET-s
 
 def decoded_payload(body: Column) -> tuple[Column, Column]:
     """(payload, message_id) of a push envelope; payload is null when unusable."""
-    env = F.try_parse_json(body)
+    env = jsonbind.single_json(body)
     data = F.try_variant_get(env, "$.message.data", "variant")
     data_text = F.when(F.schema_of_variant(data) == "STRING", F.try_variant_get(data, "$", "string"))
     raw = F.when(data_text.rlike(BASE64_PATTERN), F.try_to_binary(data_text, F.lit("base64")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.times import utc_wall_clock
@@ -65,7 +67,13 @@ def render_prompts(incidents: DataFrame, evidence: DataFrame, template: str | No
         "current_rate": _pct(F.col("current_rate")), "baseline_rate": _pct(F.col("baseline_rate")),
         "digest": F.when(digest == "", F.lit("  (none)")).otherwise(digest), "latency": latency,
     }
-    prompt = F.lit(tpl)
-    for key, value in values.items():
-        prompt = F.replace(prompt, F.lit("{" + key + "}"), F.coalesce(value, F.lit("")))
-    return rows.select("id", prompt.alias("prompt"))
+    return rows.select("id", fill_template(tpl, values).alias("prompt"))
+
+
+def fill_template(template: str, values: dict[str, Column]) -> Column:
+    """The template with ``{name}`` replaced by each value, null by nothing.
+
+    It is cut at its placeholders, so braces in the values themselves are never filled in.
+    """
+    parts = re.split("{(" + "|".join(values) + ")}", template)
+    return F.concat(*[F.coalesce(values[part], F.lit("")) if i % 2 else F.lit(part) for i, part in enumerate(parts)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import analysis, evidence, incidents, prompts
 from loglens.sources.incident_store import IncidentStore
+from loglens.sources.storage import path_exists
 
 # A model stage maps prompts (id, prompt) to answers with columns
 # id, reply_text, call_error, answered_at (timestamp) and seq (long, orders answers).
@@ -33,19 +34,21 @@ def analysis_targets(current: DataFrame, ids: Iterable[str] | DataFrame | None)
 
 
 def run_analysis(spark: SparkSession, store: IncidentStore, logs: DataFrame, stage: ModelStage,
-                 answers_dir: str, now, ids: Iterable[str] | DataFrame | None = None) -> DataFrame:
+                 answers_dir: str, now, ids: Iterable[str] | DataFrame | None = None, batch: str | None = None) -> DataFrame:
     """Analyze incidents and store the outcomes; returns the store's current state.
 
     Model answers are written once before they are split into outcomes, so a recomputed
-    stage never calls the model twice for one answer. Returned debugging queries are kept
+    stage never calls the model twice for one answer. A caller that may repeat a run names it by
+    ``batch``: finished answers of that name are used again. Returned debugging queries are kept
     as text and never run.
     """
     targets = incidents.current_incidents(analysis_targets(store.current(), ids), now)
     ev = evidence.collect_evidence(targets, logs)
     request = prompts.render_prompts(targets, ev)
-    answers_path = f"{answers_dir}/batch={uuid.uuid4().hex}"
-    stage(request).select("id", "prompt", "reply_text", "call_error", "answered_at", "seq") \
-        .write.mode("append").parquet(answers_path)
+    answers_path = f"{answers_dir}/batch={batch or uuid.uuid4().hex}"
+    if not path_exists(spark, f"{answers_path}/_SUCCESS"):
+        stage(request).select("id", "prompt", "reply_text", "call_error", "answered_at", "seq") \
+            .write.mode("append").parquet(answers_path)
     answers = spark.read.parquet(answers_path)
     parsed = analysis.parse_replies(answers.withColumnRenamed("id", "incident_id"))
     store.append_outcomes(analysis.to_outcomes(parsed, applied_at="answered_at", seq="seq"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,11 @@ def run_detection(spark: SparkSession, logs: DataFrame, store: IncidentStore, as
 
     Everything that depends on the store's state before this run (``is_new``) is written
     first; the insert comes last, so a repeated run at the same ``as_of`` adds nothing.
-    Returns this tick's incident rows, read back from ``run_dir``.
+    Runs may share ``run_dir``: each keeps its tables in a folder of its own there, and all
+    publish to ``notifications``. Returns this tick's incident rows, read back.
     """
     now = as_of if now is None else now
+    published, run_dir = f"{run_dir}/notifications", f"{run_dir}/run={uuid.uuid4().hex}"
     tag = round_trip_text(_instant(as_of))
     found = an.add_severity(an.add_incident_id(an.detect_anomalies(logs, as_of, detectors)))
     found.write.mode("append").parquet(f"{run_dir}/anomalies")
@@ -39,7 +42,7 @@ def run_detection(spark: SparkSession, logs: DataFrame, store: IncidentStore, as
     notes = incidents.incident_notifications(anomalies, before, now)
     notes.write.mode("append").parquet(f"{run_dir}/notifications_table")
     written_notes = spark.read.parquet(f"{run_dir}/notifications_table")
-    write_notifications(written_notes, f"{run_dir}/notifications")
+    write_notifications(written_notes, published)
     incidents.detection_run_summary(spark, anomalies, now).write.mode("append").parquet(f"{run_dir}/summaries")
 
     store.insert_new(records)

@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from loglens.functions.plan import spread_small_input
 from loglens.operators import ingest
 from loglens.sources.logs import write_logs
 from loglens.sources.rejects import write_rejects
 
 
 def run_ingest(requests: DataFrame, logs_path: str, rejects_path: str, default_tz: str = "UTC") -> None:
-    """Judge every message once, then append valid rows and rejects.
+    """Judge every message, then append valid rows and rejects; an empty side writes no files.
 
-    The judged frame is persisted so both writes share one decode of the input; an
-    empty side writes no files.
+    Each side decodes the input for itself: that costs a second pass over the messages, but
+    nothing is cached, so input of any size passes through and a lost executor loses nothing.
     """
-    judged = ingest.judge_messages(spread_small_input(requests), default_tz).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        logs = ingest.to_log_rows(judged)
-        rejects = ingest.to_rejects(judged)
-        if not logs.isEmpty():
-            write_logs(logs, logs_path)
-        if not rejects.isEmpty():
-            write_rejects(rejects, rejects_path)
-    finally:
-        judged.unpersist()
+    judged = ingest.judge_messages(requests, default_tz)
+    write_logs(ingest.to_log_rows(judged), logs_path)
+    rejects = ingest.to_rejects(judged)
+    if not rejects.isEmpty():
+        write_rejects(rejects, rejects_path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,18 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 def apply_recommended_conf(spark: SparkSession) -> None:
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
+
+
+@contextmanager
+def microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Parquet files written inside store timestamps as microseconds, whose statistics allow skipping.
+
+    The caller's setting is restored afterwards.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -48,7 +48,7 @@ class IncidentStore:
         return f"{self.root}/outcomes"
 
     def created(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, self.documents_path, schemas.INCIDENT_RECORD_SCHEMA)
+        return read_parquet_or_empty(self.spark, self.documents_path, schemas.INCIDENT_RECORD_SCHEMA).select(*schemas.INCIDENT_RECORD_SCHEMA.names)
 
     def documents(self, with_extras: bool = False) -> DataFrame:
         """One document per id; the earliest write wins."""
@@ -80,7 +80,7 @@ class IncidentStore:
         return self.spark.read.schema(schemas.INCIDENT_RECORD_SCHEMA).parquet(batch)
 
     def outcomes(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, self.outcomes_path, schemas.OUTCOME_SCHEMA)
+        return read_parquet_or_empty(self.spark, self.outcomes_path, schemas.OUTCOME_SCHEMA).select(*schemas.OUTCOME_SCHEMA.names)
 
     def append_outcomes(self, outcomes: DataFrame) -> DataFrame:
         rows = outcomes.select(*[F.col(f.name).cast(f.dataType) for f in schemas.OUTCOME_SCHEMA.fields])

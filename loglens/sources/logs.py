@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens import schemas
 from loglens.functions.times import utc_date
+from loglens.session import microsecond_timestamps
 
 
 def _as_utc(value: dt.datetime | str) -> dt.datetime:
@@ -56,10 +57,13 @@ def write_logs(logs: DataFrame, path: str) -> None:
         rows = logs.select(*schemas.LOG_COLUMNS, "log_date")
     else:
         rows = with_log_date(rows)
-    (rows.write.mode("append")
-         .option("compression", "zstd")
-         .partitionBy("log_date")
-         .parquet(path))
+    # Balanced by day, so that a day's rows go to few files and a busy day still to several.
+    writer = (rows.hint("rebalance", "log_date").write.mode("append")
+                  .option("compression", "zstd")
+                  .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+                  .partitionBy("log_date"))
+    with microsecond_timestamps(logs.sparkSession):
+        writer.parquet(path)
 
 
 def read_logs(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
@@ -71,5 +75,5 @@ def read_logs(spark: SparkSession, path: str, start=None, end=None) -> DataFrame
     if start is not None:
         df = df.filter(F.col("log_date") >= F.lit(_as_utc(start).date()))
     if end is not None:
-        df = df.filter(F.col("log_date") <= F.lit(_as_utc(end).date()))
+        df = df.filter(F.col("log_date") <= F.lit((_as_utc(end) - dt.timedelta(microseconds=1)).date()))
     return df.filter(range_condition(start, end)).select(*schemas.LOG_COLUMNS)

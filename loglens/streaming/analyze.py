@@ -7,6 +7,8 @@ replayed batch only adds outcome rows that the current-state view deduplicates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +18,14 @@ from loglens.plans.analyze import ModelStage, run_analysis
 from loglens.sources.incident_store import IncidentStore
 
 
-def stream_analyze(spark: SparkSession, requests: DataFrame, store: IncidentStore, logs: DataFrame,
+def stream_analyze(spark: SparkSession, requests: DataFrame, store: IncidentStore, logs: Callable[[], DataFrame] | DataFrame,
                    stage: ModelStage, answers_dir: str, missing_path: str, checkpoint: str, now,
                    trigger: dict | None = None) -> StreamingQuery:
+    """Analyze the incidents that ``requests`` name.
+
+    ``logs`` and ``now`` may be functions, which are called for each micro-batch: a log table
+    read once does not see files that are added later. A repeated batch uses its model answers again.
+    """
     def analyze(batch: DataFrame, batch_id: int) -> None:
         parsed = notices.parse_incident_notices(batch).filter("is_valid")
         resolved = notices.resolve_incident_notices(parsed, store.documents().select("id", "ai_status"))
@@ -26,7 +33,8 @@ def stream_analyze(spark: SparkSession, requests: DataFrame, store: IncidentStor
         ids = resolved.filter("found").select(F.col("incident_id").alias("id")).distinct()
         if ids.isEmpty():
             return
-        run_analysis(spark, store, logs, stage, answers_dir, now, ids=ids)
+        run_analysis(spark, store, logs() if callable(logs) else logs, stage, answers_dir,
+                     now() if callable(now) else now, ids=ids, batch=f"stream-{batch_id}")
 
     writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(analyze)
     if trigger:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import ingest, notices
+from loglens.session import microsecond_timestamps
 
 
 def _sink(frame: DataFrame, path: str, checkpoint: str, partition_by=None, trigger=None) -> StreamingQuery:
@@ -20,7 +21,8 @@ def _sink(frame: DataFrame, path: str, checkpoint: str, partition_by=None, trigg
         writer = writer.partitionBy(partition_by)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.outputMode("append").start()
+    with microsecond_timestamps(frame.sparkSession):  # a query keeps the settings it starts with
+        return writer.outputMode("append").start()
 
 
 def stream_ingest(messages: DataFrame, logs_path: str, rejects_path: str, checkpoint_root: str,
@@ -52,9 +54,19 @@ def stream_incident_notices(requests: DataFrame, notices_path: str, rejects_path
     ]
 
 
-def run_to_end(queries: list[StreamingQuery], timeout_s: int = 600) -> None:
-    """Wait for finite (available-now) queries and surface their errors."""
-    for q in queries:
-        q.awaitTermination(timeout_s)
-        if q.exception() is not None:
-            raise q.exception()
+def run_to_end(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Wait until finite (available-now) queries have read everything, and surface their errors.
+
+    With a timeout, a query that is still running then is stopped and ``TimeoutError`` raised,
+    so a partly filled sink is never taken for a complete one.
+    """
+    try:
+        for q in queries:
+            if timeout_s is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(timeout_s):
+                raise TimeoutError(f"stream {q.id} was still running after {timeout_s} s")
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()

@@ -33,7 +33,7 @@ def test_stream_detection_equals_backfill(spark, tmp_path):
         return spark.read.schema(schemas.LOG_SCHEMA).parquet(str(source))
     stream = parquet_stream(spark, str(source), schemas.LOG_SCHEMA, files_per_trigger=1)
     run_to_end([stream_detect_incidents(spark, stream, stored, store, str(tmp_path / "cp"),
-                                        trigger={"availableNow": True})])
+                                        trigger={"availableNow": True}, now=lambda: AS_OF + dt.timedelta(minutes=70))])
     created = {r.id: r for r in store.created().collect()}
     all_logs = logs_df(spark, rows)
     start = AS_OF - dt.timedelta(minutes=60)
@@ -44,3 +44,18 @@ def test_stream_detection_equals_backfill(spark, tmp_path):
     run_to_end([stream_detect_incidents(spark, parquet_stream(spark, str(source), schemas.LOG_SCHEMA), stored, store,
                                         str(tmp_path / "cp2"), trigger={"availableNow": True})])
     assert store.created().count() == len(created)
+
+
+def test_ticks_wait_for_their_rows(spark, tmp_path):
+    noon = AS_OF
+    first = [log(noon - dt.timedelta(minutes=30), severity="ERROR" if i < 10 else "INFO") for i in range(100)]
+    first += [log(noon - dt.timedelta(minutes=3))] + [log(noon, severity="ERROR") for _ in range(3)]
+    second = [log(noon + dt.timedelta(seconds=60 + i % 120)) for i in range(600)]
+    source, store = str(tmp_path / "source"), IncidentStore(spark, str(tmp_path / "store"))
+    for rows in (first, second):  # the second file arrives after the first was processed
+        logs_df(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        run_to_end([stream_detect_incidents(spark, parquet_stream(spark, source, schemas.LOG_SCHEMA),
+                                            lambda: spark.read.schema(schemas.LOG_SCHEMA).parquet(source), store,
+                                            str(tmp_path / "cp"), trigger={"availableNow": True})])
+    expected = backfill.backfill_incident_records(logs_df(spark, first + second), noon - dt.timedelta(minutes=30), noon + dt.timedelta(minutes=3))
+    assert sorted(store.created().select(*expected.columns).collect(), key=str) == sorted(expected.collect(), key=str)
