@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loglens.session import fresh_location
 
@@ -21,6 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a stored table of narrow rows, marked for broadcast if it has at most ``max_rows``.
+
+    A larger table is joined by shuffling both sides.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def utf8_values(texts: pa.Array) -> list[bytes]:
     """The texts of an Arrow string array as UTF-8 bytes; null counts as empty."""
     return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import list_array, stored
+from loglens.llm.common import list_array, small_side, stored
 from loglens.llm.components import connected_components, smallest_members
 
 #: Characters per shingle, more than most words so that unrelated lines of one language share few.
@@ -92,19 +92,22 @@ def similar_forest(texts: list[str], sides: list[int], similarity: float) -> np.
 def near_line_links(lines: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that connect the ids of all similar lines that share a band.
 
-    ``lines`` has a long ``line_id`` and its normalised ``line``, each once. Lines in a bucket are
-    compared in blocks of bounded size, and only enough links to connect them are returned.
+    ``lines`` has a long ``line_id`` and its normalised ``line``; repeats do not matter. Lines in a
+    bucket are compared in blocks of bounded size, and only enough links to connect them are
+    returned. Texts travel only for lines that share a bucket with another one.
     """
-    banded = stored(lines.where(F.length("line") > SHINGLE).select("line_id", F.length("line").alias("chars"), F.arrow_udf(_bands, "array<long>")("line").alias("bands")), "bands")
-    members = banded.select("line_id", "chars", F.explode("bands").alias("band"))
-    buckets = (members.groupBy("band").agg(F.count("*").alias("n"), F.sum("chars").alias("total")).where("n > 1")
+    banded = lines.where(F.length("line") > SHINGLE).select("line_id", F.length("line").alias("chars"), F.arrow_udf(_bands, "array<long>")("line").alias("bands"))
+    members = banded.select("line_id", "chars", F.explode("bands").alias("band")).repartition("band")
+    buckets = (members.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"), F.sum("chars").alias("total"))
+               .where("low != high")
                .select("band", F.greatest(F.ceil(F.col("n") / BLOCK_LINES), F.ceil(F.col("total") / BLOCK_CHARS)).cast("int").alias("blocks")))
+    placed = stored(members.join(buckets, "band").select("line_id", "band", "blocks").distinct(), "buckets")
     block = F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")
-    placed = members.join(buckets, "band").select("line_id", "band", "blocks", block.alias("block"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = placed.select("line_id", "block", "band", other.alias("other"))
+    placed_twice = placed.select("line_id", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     unit = F.struct("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    units = (placed.select("line_id", "block", unit.alias("unit")).join(lines, "line_id")
+    met = stored(placed.select("line_id").distinct(), "bucket-lines")
+    texts = lines.join(small_side(met), "line_id", "left_semi").dropDuplicates(["line_id"])
+    units = (placed_twice.select("line_id", "block", unit.alias("unit")).join(texts, "line_id")
              .groupBy("unit").agg(F.collect_list(F.struct("line_id", "block", "line")).alias("members")).where(F.size("members") > 1))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,14 +137,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "pos")
     lines = (docs.select(F.col(f"`{id_col}`").alias("doc_id"), same.alias("text_key"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
              .withColumn("line", normalised(F.col("line"))).where("line != ''").withColumn("line_id", F.xxhash64("line")))
-    distinct = stored(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")), "lines")
+    distinct = stored(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
 
-    roots = connected_components(near_line_links(distinct.select("line_id", "line"), similarity))
-    groups = distinct.select("line_id", "first", "n").join(roots, distinct["line_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "line_id"))
+    roots = connected_components(near_line_links(lines.select("line_id", "line"), similarity))
+    groups = distinct.join(roots, distinct["line_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "line_id"))
     kept = groups.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     decided = groups.join(kept, "root").select("line_id", "kept")
-    removed = (lines.select("doc_id", "text_key", "pos", "line_id").join(decided, "line_id").where(place != F.col("kept"))
-               .groupBy("doc_id", "text_key").agg(F.collect_set("pos").alias("removed")).withColumnRenamed("doc_id", "removed_id"))
+    removed = small_side(stored(
+        lines.select("doc_id", "text_key", "pos", "line_id").join(decided, "line_id").where(place != F.col("kept"))
+             .groupBy(F.col("doc_id").alias("removed_id"), "text_key").agg(F.collect_set("pos").alias("removed")), "removed-lines"))
 
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{id_col}`").alias("own_id"), same.alias("own_key"))
     joined = whole.join(removed, F.col("own_id").eqNullSafe(F.col("removed_id")) & F.col("own_key").eqNullSafe(F.col("text_key")), "left")
