@@ -98,10 +98,14 @@ def near_line_links(lines: DataFrame, similarity: float) -> DataFrame:
     """
     banded = lines.where(F.length("line") > SHINGLE).select("line_id", F.length("line").alias("chars"), F.arrow_udf(_bands, "array<long>")("line").alias("bands"))
     members = banded.select("line_id", "chars", F.explode("bands").alias("band")).repartition("band")
-    buckets = (members.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"), F.sum("chars").alias("total"))
-               .where("low != high")
+    # Similar lines mostly meet in several bands: buckets with the same lines are compared once.
+    sums = [F.sum(F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1 << 31))).alias(f"sum_{seed}") for seed in (1, 2)]
+    same = ["low", "high", "n", "sum_1", "sum_2"]
+    buckets = (members.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"), F.sum("chars").alias("total"), *sums)
+               .where("low != high").groupBy(*same, "total").agg(F.min("band").alias("band"))
                .select("band", F.greatest(F.ceil(F.col("n") / BLOCK_LINES), F.ceil(F.col("total") / BLOCK_CHARS)).cast("int").alias("blocks")))
-    placed = stored(members.join(buckets, "band").select("line_id", "band", "blocks").distinct(), "buckets")
+    # The length stays in the join so that both readers of the banded lines share one shuffle.
+    placed = stored(members.join(buckets, "band").groupBy("line_id", "band", "blocks").agg(F.max("chars").alias("chars")), "buckets")
     block = F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")
     placed_twice = placed.select("line_id", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     unit = F.struct("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
