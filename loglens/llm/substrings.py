@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from loglens.llm.common import list_array, stored
 
 #: Bytes of text in a shard, and of all text for each range of keys whose suffixes are sorted together.
-SHARD, BIN = 1 << 20, 1 << 20
+SHARD, BIN = 1 << 21, 1 << 18
 #: Bytes of text for each range of keys that is merged in one task.
-MERGE = 1 << 25
+MERGE = 1 << 23
 #: Bytes hashed to choose a key, and strings of one key that stay in one piece of text.
 GRAM, RUN = 16, 64
 #: Stands for a null id: larger than any other, so such documents never cause a removal elsewhere.
