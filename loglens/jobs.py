@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loglens import config
 from loglens.functions.times import minute_of
 from loglens.operators import anomalies as an
-from loglens.operators import analysis, detectors, evidence, incidents, ingest, metrics, notices, prompts
+from loglens.operators import analysis, detectors, evidence, incidents, ingest, metrics, notices, prompts, releases, traces
 from loglens.operators.detectors import is_error
 from loglens.sources import tables
 
@@ -595,36 +595,7 @@ def stream_analyze_incidents(spark: SparkSession, d: str) -> DataFrame:
     return store.current()
 
 
-# ---- model calls ---------------------------------------------------------------------------
-
-def facts_model_factory():
-    """A deterministic stand-in text model: it answers from the facts stated in the prompt.
-
-    Useful to exercise the model path (one client per partition, Arrow batches) without
-    a network model. Its answer is a JSON analysis naming the service and top error line.
-    """
-    import json
-
-    def answer(prompt: str, **_options) -> str:
-        lines = prompt.splitlines()
-        service = next((x.split(":", 1)[1].strip() for x in lines if x.startswith("- Service:")), "unknown")
-        top = next((x.strip() for x in lines if x.startswith("  - [")), "no error lines")
-        return json.dumps({
-            "summary": f"Anomaly on {service}: {top}",
-            "root_cause": "Undetermined from the evidence alone.",
-            "mitigation_steps": [f"Inspect recent deploys of {service}"],
-            "confidence": 0.1,
-            "debugging_queries": [],
-        })
-    return answer
-
-
-def run_model(spark: SparkSession, d: str) -> DataFrame:
-    """Prompts for every stored incident sent through the stand-in model, one answer per incident."""
-    cur = _current(spark, d)
-    request = prompts.render_prompts(cur, evidence.collect_evidence(cur, _logs(spark, d)))
-    return analysis.run_model(request, facts_model_factory)
-
+# ---- reviews after the fact -----------------------------------------------------------------
 
 def service_health_hourly(spark: SparkSession, d: str) -> DataFrame:
     return metrics.service_health_hourly(_logs(spark, d))
@@ -636,3 +607,34 @@ def signature_trend(spark: SparkSession, d: str) -> DataFrame:
 
 def incident_timeline(spark: SparkSession, d: str) -> DataFrame:
     return evidence.incident_timeline(_current(spark, d), _logs(spark, d))
+
+
+def deploy_regressions(spark: SparkSession, d: str) -> DataFrame:
+    return releases.deploy_regressions(_logs(spark, d), tables.incident_store(spark, d))
+
+
+def trace_error_paths(spark: SparkSession, d: str) -> DataFrame:
+    return traces.trace_error_paths(_logs(spark, d))
+
+
+def incident_outages(spark: SparkSession, d: str) -> DataFrame:
+    return incidents.incident_outages(tables.incident_store(spark, d))
+
+
+def ingest_delay(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.ingest_delay(ingest.judge_messages(_push_requests(spark, d)))
+
+
+def spike_preset_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Compare all presets at every minute whose recent window holds a row."""
+    from loglens.operators import backfill
+    logs = _logs(spark, d)
+    start, end = log_span(logs)
+    return backfill.spike_preset_backtest(logs, start, end + config.RECENT)
+
+
+def reanalyze_incidents(spark: SparkSession, d: str, ids=None) -> DataFrame:
+    """Analyze the given incidents, by default all failed ones, again, with the stored model replies standing in for the model."""
+    from loglens.plans.analyze import reanalyze
+    now = store_present(tables.incident_store(spark, d))
+    return reanalyze(spark, _store(spark, d), _logs(spark, d), _replay_stage(spark, d), _fresh(spark, "answers"), now, ids)

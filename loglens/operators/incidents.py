@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,3 +83,24 @@ def detection_run_summary(spark: SparkSession, anomalies: DataFrame, now) -> Dat
                         F.sort_array(F.collect_list("id")).alias("incident_ids"))
     return agg.select(_instant(now).alias("run_at"), "anomaly_count",
                       F.coalesce(F.col("incident_ids"), F.array().cast("array<string>")).alias("incident_ids"))
+
+
+def incident_outages(store: DataFrame, gap: dt.timedelta = config.RECENT) -> DataFrame:
+    """Incidents of one service that start at most ``gap`` after one another, merged into outages.
+
+    An outage lasts while any member has no end. Incidents without service or start stay alone.
+    """
+    placed = F.col("service").isNotNull() & F.col("start_ts").isNotNull()
+    # A session ends before its gap is over; one more microsecond takes in a start exactly on it.
+    session = F.session_window("start_ts", f"{int(gap.total_seconds() * 1_000_000) + 1} microseconds")
+    grades = ("CRITICAL", "WARNING", "INFO")
+    rank = F.min(F.nullif(F.array_position(F.array(*map(F.lit, grades)), F.col("severity")), F.lit(0)))
+    members = [
+        F.min(F.struct("start_ts", "id"))["id"].alias("outage_id"), F.min("start_ts").alias("start_ts"),
+        F.when(F.count_if(F.col("end_ts").isNull()) == 0, F.max("end_ts")).alias("end_ts"),
+        F.get(F.array(*map(F.lit, grades)), rank.cast("int") - 1).alias("severity"),
+        F.sort_array(F.collect_set("anomaly_type")).alias("anomaly_types"), F.sort_array(F.collect_set("id")).alias("incident_ids")]
+    merged = store.where(placed).groupBy("service", session).agg(*members)
+    alone = store.where(~placed).groupBy("service", "id").agg(*members)
+    columns = ["outage_id", "service", "start_ts", "end_ts", "severity", "anomaly_types", "incident_ids"]
+    return merged.select(columns).unionByName(alone.select(columns))

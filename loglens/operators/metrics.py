@@ -134,3 +134,15 @@ def signature_trend(logs: DataFrame) -> DataFrame:
     return (hourly.withColumn("first_hour", first)
                   .withColumn("is_first_hour", F.col("hour") == F.col("first_hour"))
                   .select("service", "error_signature", "hour", "occurrence_count", "first_hour", "is_first_hour"))
+
+
+def ingest_delay(judged: DataFrame) -> DataFrame:
+    """Per service, how long valid logs took from event to arrival: exact percentiles in whole milliseconds.
+
+    ``judged`` are the judged messages of ingest. Delays are rounded down and negative where a
+    sender's clock runs ahead.
+    """
+    micros = F.unix_micros("received_at") - F.unix_micros("ts")
+    delays = judged.where("reason IS NULL").select("service", ((micros - F.pmod(micros, F.lit(1000))) / 1000).cast("long").alias("delay_ms"))
+    ranks = [F.expr(f"percentile_disc({n / 100}) WITHIN GROUP (ORDER BY delay_ms)").cast("long").alias(f"p{n}_ms") for n in (50, 95, 99)]
+    return delays.groupBy("service").agg(F.count("*").alias("message_count"), *ranks, F.max("delay_ms").alias("max_ms"))

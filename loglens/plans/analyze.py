@@ -35,7 +35,14 @@ def analysis_targets(current: DataFrame, ids: Iterable[str] | DataFrame | None)
 
 def run_analysis(spark: SparkSession, store: IncidentStore, logs: DataFrame, stage: ModelStage,
                  answers_dir: str, now, ids: Iterable[str] | DataFrame | None = None, batch: str | None = None) -> DataFrame:
-    """Analyze incidents and store the outcomes; returns the store's current state.
+    """Analyze incidents and store the outcomes; returns the store's current state."""
+    store_outcomes(spark, store, logs, stage, answers_dir, now, ids, batch)
+    return store.current()
+
+
+def store_outcomes(spark: SparkSession, store: IncidentStore, logs: DataFrame, stage: ModelStage,
+                   answers_dir: str, now, ids: Iterable[str] | DataFrame | None = None, batch: str | None = None) -> DataFrame:
+    """Analyze incidents; returns the outcomes appended to the store.
 
     Model answers are written once before they are split into outcomes, so a recomputed
     stage never calls the model twice for one answer. A caller that may repeat a run names it by
@@ -51,5 +58,26 @@ def run_analysis(spark: SparkSession, store: IncidentStore, logs: DataFrame, sta
             .write.mode("append").parquet(answers_path)
     answers = spark.read.parquet(answers_path)
     parsed = analysis.parse_replies(answers.withColumnRenamed("id", "incident_id"))
-    store.append_outcomes(analysis.to_outcomes(parsed, applied_at="answered_at", seq="seq"))
-    return store.current()
+    return store.append_outcomes(analysis.to_outcomes(parsed, applied_at="answered_at", seq="seq"))
+
+
+def reanalyze(spark: SparkSession, store: IncidentStore, logs: DataFrame, stage: ModelStage, answers_dir: str, now,
+              ids: Iterable[str] | DataFrame | None = None) -> DataFrame:
+    """Analyze the given incidents again whatever their status, by default the failed ones.
+
+    Returns one row per different id: whether it is stored (``found``), whether an answer changed
+    it (``analyzed``), its status before, and its analysis now. Other incidents stay as they are.
+    """
+    before = store.current()
+    if ids is None:
+        ids = before.where(F.col("ai_status") == analysis.FAILED).select("id")
+    elif not isinstance(ids, DataFrame):
+        ids = spark.createDataFrame([(i,) for i in ids], "id string")
+    wanted = ids.select(F.col(ids.columns[0]).alias("id")).where("id IS NOT NULL").distinct()
+    outcomes = store_outcomes(spark, store, logs, stage, answers_dir, now, wanted)
+    answered = outcomes.where(F.col("outcome") != analysis.PENDING).select(F.col("incident_id").alias("id"), F.lit(True).alias("answered")).distinct()
+    earlier = before.select("id", F.col("ai_status").alias("previous_ai_status"), F.lit(True).alias("stored"))
+    return (wanted.join(earlier, "id", "left").join(answered, "id", "left").join(store.current(), "id", "left")
+            .select("id", F.coalesce("stored", F.lit(False)).alias("found"), F.coalesce("answered", F.lit(False)).alias("analyzed"),
+                    "previous_ai_status", "ai_status", "ai_summary", "ai_root_cause", "ai_steps", "confidence",
+                    "debugging_queries", "ai_raw_response", "updated_at"))
