@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.common import list_array, text_blocks
@@ -13,6 +15,10 @@ from loglens.llm.common import list_array, text_blocks
 BUCKETS = 1 << 15
 #: The label of texts that no known language explains better than random bytes.
 UNKNOWN = "und"
+#: Declared codes that name no single language.
+NO_LANGUAGE = [UNKNOWN, "mul", "mis", "zxx"]
+#: What a declared language looks like: a code of two or three letters, with or without a region.
+CODE = "^[a-z]{2,3}([-_][a-z0-9]{1,8})*$"
 
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
@@ -29,12 +35,15 @@ FOLD[48:58] = 48
 FOLD[[9, 10, 11, 12, 13]] = 32
 
 
-def text_model(docs: DataFrame, label_col: str, text_col: str = "text", min_share: float = 0.001, noise: float = 0.2) -> tuple[list[str], np.ndarray]:
+def text_model(docs: DataFrame, label_col: str, text_col: str = "text", min_bytes: int = 4096,
+               noise: float = 0.2) -> tuple[list[str], np.ndarray, dict[str, tuple[np.ndarray, np.ndarray, float]]]:
     """Log likelihood of each byte trigram bucket in each declared language, counted over all documents.
 
-    Languages with at least ``min_share`` of the labelled bytes take part; rarer labels are treated
-    as mistakes. A share of ``noise`` of every text may be numbers, codes or other languages. The result is bounded by the number of buckets and of such languages. The last row
-    is the unknown language, in which all bytes are equally likely.
+    Languages with at least ``min_bytes`` of labelled text are candidates for every text, however
+    large the others are: they are named in the first result and have a row each in the second. The last row
+    is the unknown language, in which all bytes are equally likely. The third result has the
+    buckets of the declared languages with less text, their likelihoods and that of all other
+    buckets. A share of ``noise`` of every text may be numbers, codes or other languages.
     """
     def count(batches):
         totals: dict[str, np.ndarray] = {}
@@ -52,42 +61,72 @@ def text_model(docs: DataFrame, label_col: str, text_col: str = "text", min_shar
             used = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(found[used])], ["lang", "bucket", "n"])
 
-    labelled = docs.select(F.lower(F.trim(F.col(label_col).cast("string"))).alias("lang"), F.col(text_col).alias("text")).where("lang != '' and text is not null")
+    labelled = docs.select(F.lower(F.trim(F.col(label_col).cast("string"))).alias("lang"), F.col(text_col).alias("text")).where(
+        (F.col("lang") != "") & ~F.col("lang").isin(NO_LANGUAGE) & F.col("text").isNotNull())
     counts = labelled.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    by_lang = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.collect_list(F.struct("bucket", "n")).alias("counts"))
-    share = F.col("total") / F.sum("total").over(Window.partitionBy(F.lit(1)))
-    rows = sorted(by_lang.withColumn("share", share).where(F.col("share") >= min_share).drop("share").collect())
-    found = np.zeros((len(rows) + 1, BUCKETS))
-    for i, (_, _, cells) in enumerate(rows):
-        found[i, [c.bucket for c in cells]] = [c.n for c in cells]
-    shares = (found + 0.5) / (found + 0.5).sum(axis=1, keepdims=True)
-    return [r.lang for r in rows] + [UNKNOWN], np.log((1 - noise) * shares + noise / BUCKETS).astype(np.float32)
-
-
-def text_evidence(text: Column, languages: list[str], model: np.ndarray, max_bytes_counted: int = 200) -> Column:
+    cell = F.col("n") * BUCKETS + F.col("bucket")
+    by_lang = (counts.groupBy("lang").agg(F.sum("n").alias("total"), F.collect_list(cell).alias("cells"))
+               .where((F.col("total") >= min_bytes) | F.col("lang").rlike(CODE)))
+
+    def likelihood(n: np.ndarray | float, total: int) -> np.ndarray:
+        return np.log((1 - noise) * (n + 0.5) / (total + 0.5 * BUCKETS) + noise / BUCKETS).astype(np.float32)
+
+    full: dict[str, np.ndarray] = {}
+    small: dict[str, tuple[np.ndarray, np.ndarray, float]] = {}
+    for lang, total, cells in by_lang.toLocalIterator():
+        n, buckets = np.divmod(np.array(cells, np.int64), BUCKETS)
+        rest = float(likelihood(0.0, total))
+        if total < min_bytes:
+            small[lang] = buckets, likelihood(n, total), rest
+        else:
+            full[lang] = np.full(BUCKETS, rest, np.float32)
+            full[lang][buckets] = likelihood(n, total)
+    languages = sorted(full)
+    return languages + [UNKNOWN], np.stack([full[x] for x in languages] + [np.full(BUCKETS, likelihood(0.0, 0))]), small
+
+
+def text_evidence(text: Column, declared: Column, languages: list[str], model: np.ndarray,
+                  small: dict[str, tuple[np.ndarray, np.ndarray, float]], max_bytes_counted: int = 200) -> Column:
     """Log likelihood of the text under each language, as an array in the order of ``languages``.
 
+    One more number follows for the declared language if it is none of ``languages``: it
+    has little or no other text, so it is a candidate only where it is declared. Without such a
+    declaration the number is minus infinity.
+
     Neighbouring trigrams depend on each other, so a text speaks with the weight of
     ``max_bytes_counted`` trigrams at most: all of it is read and its mean is scaled.
     """
     sc_model = np.ascontiguousarray(model)
 
-    def score(texts: pa.Array) -> pa.Array:
-        out = []
+    nothing = np.empty(0, np.int64), np.empty(0, np.float32), -float(np.log(BUCKETS))
+    known = {*languages, *NO_LANGUAGE}
+
+    def score(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        out, first = [], 0
+        own = [x if x and x not in known and re.match(CODE, x) else None for x in labels.to_pylist()]
         for data, offsets in text_blocks(texts):
             keys = _trigrams(data)
             lengths = np.diff(offsets)
-            sums = np.zeros((len(lengths), len(sc_model)))
+            sums = np.zeros((len(lengths), len(sc_model) + 1))
+            sums[:, -1] = -np.inf
             full = lengths > 0
             if full.any():
                 for i, row in enumerate(sc_model):
                     sums[full, i] = np.add.reduceat(row[keys], offsets[:-1][full], dtype=np.float64)
+            for i in range(len(lengths)):
+                if own[first + i]:
+                    buckets, values, rest = small.get(own[first + i], nothing)
+                    row = np.full(BUCKETS, rest, np.float32)
+                    row[buckets] = values
+                    sums[i, -1] = row[keys[offsets[i]:offsets[i + 1]]].sum(dtype=np.float64)
+            first += len(lengths)
             weight = np.minimum(lengths, max_bytes_counted) / np.maximum(lengths, 1)
+            weight[lengths == 0] = 1
             out.append(sums * weight[:, None])
-        values = np.concatenate(out) if out else np.zeros((0, len(sc_model)))
-        return list_array(values.ravel(), np.full(len(values), len(sc_model)))
+        values = np.concatenate(out) if out else np.zeros((0, len(sc_model) + 1))
+        return list_array(values.ravel(), np.full(len(values), len(sc_model) + 1))
 
-    return F.arrow_udf(score, "array<double>")(text)
+    return F.arrow_udf(score, "array<double>")(text, declared)
 
 
 def address_suffix(url: Column) -> Column:
@@ -116,21 +155,21 @@ def identify(docs: DataFrame, declared: Column, host: Column, suffix: Column | N
     the texts alone suggest, smoothed with the shares of the address suffix, which are smoothed
     with those of all documents, each with the weight of ``prior_weight`` documents.
 
+    A declared language code is a candidate for its document even if no other text has it.
     Without a usable declaration, suffix or host, that evidence is neutral. Null and empty texts
     are decided by the other evidence. If nothing is declared anywhere, all is ``und``.
     """
     clean = lambda c: F.lower(F.trim(c.cast("string")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{text_col}`").alias("text"), clean(declared).alias("declared"),
                        clean(host).alias("host"), (clean(suffix) if suffix is not None else F.lit(None).cast("string")).alias("suffix"))
-    languages, model = text_model(rows, "declared")
-    scored = rows.withColumn("evidence", text_evidence(F.col("text"), languages, model)).drop("text")
-    names = F.array(*map(F.lit, languages))
+    languages, model, small = text_model(rows, "declared")
+    scored = rows.withColumn("evidence", text_evidence(F.col("text"), F.col("declared"), languages, model, small)).drop("text")
+    names = F.array(*map(F.lit, languages), F.col("declared"))
 
     best = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
     counts = scored.select("host", "suffix", best.alias("k")).groupBy("host", "suffix", "k").agg(F.count("*").alias("n"))
-    priors = _smoothed_priors(counts, len(languages), prior_weight)
+    priors = _smoothed_priors(counts, len(languages) + 1, prior_weight)
     agrees = F.transform(names, lambda x: F.when(x == F.col("declared"), F.log(F.lit(declared_odds))).otherwise(0.0))
-    agrees = F.when(F.array_contains(names, F.col("declared")), agrees).otherwise(F.array_repeat(F.lit(0.0), len(languages)))
     logs = F.zip_with(F.zip_with("evidence", agrees, lambda x, y: x + y), "prior", lambda x, y: x + y)
     top = F.array_max("posterior")
     joined = scored.join(priors, scored["host"].eqNullSafe(priors["host_key"]) & scored["suffix"].eqNullSafe(priors["suffix_key"]))

@@ -37,6 +37,17 @@ def test_wrong_declaration_loses_and_host_decides_empty_texts(spark, labelled):
     assert [found[i].language for i in (900, 901, 902, 903)] == ["de", "fr", "de", "und"]
 
 
+def test_small_languages_next_to_a_large_one(spark, labelled, monkeypatch):
+    monkeypatch.setitem(SYLLABLES, "cy", "llw ydd wyn gwr ach fed rhy".split())
+    monkeypatch.setitem(SYLLABLES, "is", "þa ðu ekk fjö nn sku æ".split())
+    large = [(2000 + i, " ".join([sentence("en", 2000 + i, 400)] * 20), "en", "en-host", 0) for i in range(300)]
+    small = [(3000 + i, sentence("cy", i), "cy", "en-host", 0) for i in range(40)] + [(3100, sentence("is", 1), "is", "en-host", 0)]
+    others = [(3200, sentence("cy", 99), None, "en-host", 0), (3201, sentence("en", 99), "is", "en-host", 0)]
+    assert 1000 * sum(len(x[1].encode()) for x in small) < sum(len(x[1]) for x in large)
+    found = {r.doc_id: r.language for r in language.identify(frame(spark, labelled + large + small + others), F.col("lang"), F.col("source")).where("doc_id >= 3000").collect()}
+    assert found == {**{3000 + i: "cy" for i in range(40)}, 3100: "is", 3200: "cy", 3201: "en"}
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = documents(spark, ODD).withColumnRenamed("source", "host").withColumnRenamed("n_chars", "evidence")
     found = language.identify(docs, F.col("lang"), F.col("host"))
