@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.common import list_array, stored, utf8_values
@@ -33,25 +33,26 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def measure(text: bytes) -> tuple[list[int], dict[int, int]]:
-    """The measures of a UTF-8 text, and the words in each of its different normalised lines.
+def measure(text: bytes) -> tuple[list[int], dict[int, tuple[int, list[int]]]]:
+    """The measures of a UTF-8 text, and the words and line numbers of each of its different normalised lines.
 
     A line is normalised by lower-casing A-Z and joining its words with one blank; lines without
     words do not count. The key is the line's 64-bit hash.
     """
     words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
+    lines = [(i, line) for i, line in enumerate(text.split(b"\n")) if line.strip()]
     spaces = len(text) - len(text.translate(None, WHITE_SPACE))
     symbols = len(text) - len(text.translate(None, SYMBOLS))
-    held: dict[int, int] = {}
-    for line in lines:
+    held: dict[int, tuple[int, list[int]]] = {}
+    for i, line in lines:
         parts = line.lower().split()
         key = xxhash.xxh64_intdigest(b" ".join(parts)) - (1 << 63)
-        held[key] = held.get(key, 0) + len(parts)
-    return [len(words), _characters(text) - spaces, symbols, len(lines) - len(set(lines)), repeated_words(words)], held
+        words_held, places = held.get(key, (0, []))
+        held[key] = words_held + len(parts), [*places, i]
+    return [len(words), _characters(text) - spaces, symbols, len(lines) - len({line for _, line in lines}), repeated_words(words)], held
 
 
-MEASURES = "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,lines:array<long>,line_words:array<int>>"
+MEASURES = "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,lines:array<long>,line_words:array<int>,places:array<array<int>>>"
 
 
 def measures(texts: pa.Array) -> pa.Array:
@@ -59,9 +60,16 @@ def measures(texts: pa.Array) -> pa.Array:
     numbers = np.array([m for m, _ in found], np.int64).reshape(-1, 5)
     counts = np.array([len(held) for _, held in found], np.int64)
     keys = np.fromiter((k for _, held in found for k in held), np.int64)
-    words = np.fromiter((n for _, held in found for n in held.values()), np.int32)
-    columns = [pa.array(np.ascontiguousarray(numbers[:, i])) for i in range(5)] + [list_array(keys, counts), list_array(words, counts)]
-    return pa.StructArray.from_arrays(columns, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "line_words"])
+    words = np.fromiter((n for _, held in found for n, _ in held.values()), np.int32)
+    repeats = np.fromiter((len(p) for _, held in found for _, p in held.values()), np.int64)
+    places = list_array(np.fromiter((i for _, held in found for _, p in held.values() for i in p), np.int32), repeats)
+    columns = [pa.array(np.ascontiguousarray(numbers[:, i])) for i in range(5)] + [list_array(keys, counts), list_array(words, counts), list_array(places, counts)]
+    return pa.StructArray.from_arrays(columns, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "line_words", "places"])
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines of the given numbers, counted from 0."""
+    return F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
 
 
 def quality_report(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50, min_documents: int = 20,
@@ -76,8 +84,8 @@ def quality_report(docs: DataFrame, min_words: int = 50, max_repeated_percent: i
     from all documents but those with the first text that holds it, so that of a group of copies
     one stays. A document that loses more than ``max_lost_percent`` of its words is rejected.
 
-    Returns one row per input row: the id, the measures, ``removed_words``, ``base_failed`` and
-    ``kept``. Null texts count as empty, null hosts as one host, and null or repeated ids are
+    Returns one row per input row: the id, the measures, ``removed_lines`` (the numbers of its
+    boilerplate lines, for ``without_lines``), ``removed_words``, ``base_failed`` and ``kept``. Null texts count as empty, null hosts as one host, and null or repeated ids are
     carried through. Further columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -91,12 +99,13 @@ def quality_report(docs: DataFrame, min_words: int = 50, max_repeated_percent: i
               .where(F.col("documents") > min_documents)
               .join(host_sizes, "host").where(F.col("documents") * 100 > max_host_percent * F.col("host_documents"))
               .select("host", "line", F.col("first.text_key").alias("first_key")))
-    lost = (measured.groupBy("host", "text_key").agg(F.first(F.arrays_zip("lines", "line_words")).alias("held"))
+    lost = (measured.groupBy("host", "text_key").agg(F.first(F.arrays_zip("lines", "line_words", "places")).alias("held"))
             .select("host", "text_key", F.inline("held")).withColumnRenamed("lines", "line")
             .join(shared, ["host", "line"]).where("text_key != first_key")
-            .groupBy("host", "text_key").agg(F.sum("line_words").alias("removed_words")))
+            .groupBy("host", "text_key").agg(F.sum("line_words").alias("removed_words"), F.array_sort(F.flatten(F.collect_list("places"))).alias("removed_lines")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    return (measured.drop("lines", "line_words").join(lost, ["host", "text_key"], "left")
+    return (measured.drop("lines", "line_words", "places").join(lost, ["host", "text_key"], "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
                     F.coalesce("removed_words", F.lit(0)).alias("removed_words"), failed.alias("base_failed"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("removed_words") * 100 <= max_lost_percent * F.col("n_words"))))

@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from loglens.llm import quality
 from tests.llm.rows import ODD, documents, prose
 
@@ -31,6 +33,17 @@ def test_shared_lines_reject_documents_made_of_them(spark):
     assert [i for i in range(30, 60) if kept[i]] == [30]  # the first document that holds the lines
 
 
+def test_kept_documents_name_their_boilerplate_lines(spark):
+    footer = prose(900, 12)
+    texts = [f"{footer.upper()}\n\n{prose(i, 96)}\n{footer}" for i in range(30)]
+    docs = documents(spark, texts)
+    report = quality.quality_report(docs)
+    found = {r.doc_id: r for r in docs.join(report, "doc_id").withColumn("clean", quality.without_lines(F.col("text"), F.col("removed_lines"))).collect()}
+    assert all(r.kept for r in found.values())
+    assert (found[0].clean, found[0].removed_words) == (texts[0], 0)
+    assert all((found[i].clean, found[i].removed_lines, found[i].removed_words) == ("\n" + prose(i, 96), [0, 10], 24) for i in range(1, 30))
+
+
 def test_copies_count_once_and_one_of_many_near_copies_stays(spark):
     text = prose(1, 200)
     copies = {r.doc_id: r.kept for r in quality.quality_report(documents(spark, [text] * 40), min_documents=10).collect()}
