@@ -73,14 +73,15 @@ def without_lines(text: Column, removed: Column) -> Column:
 
 
 def quality_report(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50, min_documents: int = 20,
-                   max_host_percent: float = 1.0, max_lost_percent: float = 70.0,
+                   max_host_percent: float = 1.0, min_host_documents: int = 5, max_lost_percent: float = 70.0,
                    id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Judge every document by its own text and by lines shared across its host.
 
     ``base_failed`` holds for documents with fewer than ``min_words`` words or more than
     ``max_repeated_percent`` of their words in repeated three-word runs. A normalised line is
-    boilerplate when more than ``min_documents`` documents and more than ``max_host_percent`` of
-    the host's documents hold it; documents with equal texts count once. Boilerplate is removed
+    boilerplate when more than ``min_documents`` of the host's documents hold it, however many others
+    the host has. In a small host more than ``max_host_percent`` of its documents are enough, and
+    ``min_host_documents``, as fewer may quote each other. Documents with equal texts count once. Boilerplate is removed
     from all documents but those with the first text that holds it, so that of a group of copies
     one stays. A document that loses more than ``max_lost_percent`` of its words is rejected.
 
@@ -96,8 +97,9 @@ def quality_report(docs: DataFrame, min_words: int = 50, max_repeated_percent: i
     host_sizes = texts.groupBy("host").agg(F.count("*").alias("host_documents"))
     shared = (texts.select("host", "text_key", "doc_id", F.explode("lines").alias("line"))
               .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "text_key")).alias("first"))
-              .where(F.col("documents") > min_documents)
-              .join(host_sizes, "host").where(F.col("documents") * 100 > max_host_percent * F.col("host_documents"))
+              .where(F.col("documents") >= min(min_documents + 1, min_host_documents))
+              .join(host_sizes, "host").where((F.col("documents") > min_documents) | (
+                  (F.col("documents") >= min_host_documents) & (F.col("documents") * 100 > max_host_percent * F.col("host_documents"))))
               .select("host", "line", F.col("first.text_key").alias("first_key")))
     lost = (measured.groupBy("host", "text_key").agg(F.first(F.arrays_zip("lines", "line_words", "places")).alias("held"))
             .select("host", "text_key", F.inline("held")).withColumnRenamed("lines", "line")

@@ -44,6 +44,15 @@ def test_kept_documents_name_their_boilerplate_lines(spark):
     assert all((found[i].clean, found[i].removed_lines, found[i].removed_words) == ("\n" + prose(i, 96), [0, 10], 24) for i in range(1, 30))
 
 
+def test_other_documents_of_a_host_do_not_save_boilerplate(spark):
+    footer = "\n".join(prose(900 + i, 12) for i in range(20))
+    made_of_it = [f"{prose(100 + i, 12)}\n{footer}" for i in range(25)]
+    for others in (0, 2600):
+        report = quality.quality_report(documents(spark, made_of_it + [prose(1000 + i, 60) for i in range(others)]))
+        assert [r.doc_id for r in report.where("kept and doc_id < 25").collect()] == [0]
+    assert quality.quality_report(documents(spark, made_of_it[:8])).where("kept").count() == 1
+
+
 def test_copies_count_once_and_one_of_many_near_copies_stays(spark):
     text = prose(1, 200)
     copies = {r.doc_id: r.kept for r in quality.quality_report(documents(spark, [text] * 40), min_documents=10).collect()}
