@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from loglens.llm.common import list_array, small_side, stored
 from loglens.llm.components import connected_components, smallest_members
 
-#: Characters per shingle, more than most words so that unrelated lines of one language share few.
-SHINGLE = 8
+#: Characters per shingle, few enough that a line of 40 characters with another year or number stays similar.
+SHINGLE = 4
 #: Bands and minima per band: a pair with a Jaccard similarity of 0.8 shares a band with a probability of 0.997.
-BANDS, ROWS = 11, 4
+#: Unrelated lines of one language share many short shingles; six minima keep them apart.
+BANDS, ROWS = 19, 6
 #: Lines of one bucket that are compared in one unit of work, and their characters.
 BLOCK_LINES, BLOCK_CHARS = 1024, 1 << 20
 
@@ -130,7 +131,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     """``docs`` with each group of similar lines reduced to its first line; adds ``n_lines`` and ``n_removed``.
 
     Lines are linked when their normalised texts are equal or have a Jaccard similarity of at least
-    ``similarity`` over shingles of eight characters. Of each connected group the line of the smallest
+    ``similarity`` over shingles of four characters. Of each connected group the line of the smallest
     id, and in it the first, stays. Lines without visible characters stay. Texts that lose all
     lines become empty; null texts stay null. Repeated rows of a document keep the same lines, and
     rows with a null id come after all others. Lines are told apart by 64-bit hashes.

@@ -8,7 +8,7 @@ def plain_result(texts, similarity=0.8):
     """Compare all pairs of lines."""
     places = [(d, p, x.lower().strip(" \t\r\x0b\x0c\x00")) for d, t in enumerate(texts) for p, x in enumerate((t or "").split("\n"))]
     places = [x for x in places if x[2]]
-    shingles = [{x[i:i + 8] for i in range(len(x) - 7)} for _, _, x in places]
+    shingles = [{x[i:i + 4] for i in range(len(x) - 3)} for _, _, x in places]
     root = list(range(len(places)))
 
     def find(i):
@@ -19,7 +19,7 @@ def plain_result(texts, similarity=0.8):
     for i, (_, _, a) in enumerate(places):
         for j in range(i):
             both = len(shingles[i] & shingles[j])
-            if a == places[j][2] or len(a) > 8 and both and both >= similarity * len(shingles[i] | shingles[j]):
+            if a == places[j][2] or len(a) > 4 and both and both >= similarity * len(shingles[i] | shingles[j]):
                 x, y = find(i), find(j)
                 root[max(x, y)] = min(x, y)
     gone = {places[i][:2] for i in range(len(places)) if find(i) != i}
@@ -43,6 +43,14 @@ def test_matches_comparing_all_pairs(spark):
     assert sum(r.n_removed for r in rows.values()) > 8
 
 
+def test_short_lines_with_one_changed_character_repeat(spark):
+    pairs = [("Copyright 2023 Example Inc. All rights reserved.", "Copyright 2024 Example Inc. All rights reserved."),
+             ("Page 3 of the printed catalogue of garden tools", "Page 4 of the printed catalogue of garden tools"),
+             ("Call our service line at 555-0100 on weekdays", "Call our service line at 555-0107 on weekdays")]
+    docs = documents(spark, ["\n".join(a for a, _ in pairs), "\n".join(b for _, b in pairs) + "\nCopyright law and its history in Europe"])
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {0: "\n".join(a for a, _ in pairs), 1: "Copyright law and its history in Europe"}
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK_LINES", 4)
     base = prose(1, 40).replace("\n", " ")
