@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontaminate, language, lines, pieces, quality, secrets, simhash, substrings, tokens, warc
+from loglens.llm import decontaminate, language, lines, pieces, quality, secrets, simhash, substrings, token_files, tokens, warc
+from loglens.session import fresh_location
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,12 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = substrings.drop_repeated_strings(_table(spark, tables_dir, "documents"), length=50)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda s, x: s + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in binary files, with a checksum of the ids read back by key."""
+    docs = _table(spark, tables_dir, "documents")
+    store = token_files.write_tokens(docs, fresh_location(spark, "token-files"), _tokenizer("byte_bpe_50k.json"), end_id=2)
+    copies = docs.groupBy("doc_id").agg(F.count("*").cast("int").alias("n"))
+    keys = copies.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    return token_files.read_tokens(spark, store, keys).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
