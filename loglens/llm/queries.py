@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontaminate, language, lines, pieces, quality, secrets, simhash, substrings, token_files, tokens, warc
+from loglens.llm import decontaminate, language, lines, phrases, pieces, quality, secrets, simhash, substrings, token_files, tokens, warc
 from loglens.session import fresh_location
 
 
@@ -89,3 +89,8 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies = docs.groupBy("doc_id").agg(F.count("*").cast("int").alias("n"))
     keys = copies.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     return token_files.read_tokens(spark, store, keys).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two to five words that keep together most in each language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
