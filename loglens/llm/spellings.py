@@ -102,17 +102,18 @@ def near_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts_a, counts_b = counts_a[:, used], counts_b[:, used]
     order_a, firsts, low_a, high_a = _blocks(counts_a)
     order_b, _, low_b, high_b = _blocks(counts_b)
-    sorted_b = counts_b[order_b]
-    squares_a, squares_b = (counts_a ** 2).sum(axis=1), (sorted_b ** 2).sum(axis=1)
+    # With each word's square and a one as further columns, one product gives the squared distances.
+    one = lambda c: np.ones((len(c), 1), c.dtype)
+    square = lambda c: (c ** 2).sum(axis=1, keepdims=True)
+    left = np.hstack([-2 * counts_a, square(counts_a), one(counts_a)])[order_a]
+    right = np.hstack([counts_b, one(counts_b), square(counts_b)])[order_b]
     found = []
     for k, first in enumerate(firsts):
         apart = np.maximum(low_b - high_a[k], 0) + np.maximum(low_a[k] - high_b, 0)
         near = np.flatnonzero(np.repeat(apart.sum(axis=1) <= 2, ROWS)[:len(order_b)])
         if near.size:
-            rows = order_a[first:first + ROWS]
-            distance = squares_a[rows, None] + squares_b[near] - 2 * (counts_a[rows] @ sorted_b[near].T)
-            i, j = np.nonzero(distance <= 2)
-            i, j = rows[i], order_b[near[j]]
+            close = np.flatnonzero(left[first:first + ROWS] @ right[near].T <= 2)
+            i, j = order_a[first + close // near.size], order_b[near[close % near.size]]
             ok = one_edit(a, b, i, j)
             found.append((i[ok], j[ok]))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 2
