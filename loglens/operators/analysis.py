@@ -80,7 +80,8 @@ def apply_outcomes(store: DataFrame, outcomes: DataFrame, kinds=(COMPLETED, FAIL
     ``ai_status`` and ``updated_at`` follow the latest applied outcome, the analysis fields
     the latest success, ``ai_raw_response`` the latest failure (latest by time, then
     sequence). Outcomes for unknown ids are ignored; incidents without outcomes are
-    unchanged. One aggregation per incident and one join with the store.
+    unchanged, and so are columns beyond those of an incident. One aggregation per incident and
+    one join with the store.
     """
     applied = outcomes.filter(F.col("outcome").isin(*kinds))
     key = F.struct(F.col("applied_at"), F.col("seq"))
@@ -99,7 +100,7 @@ def apply_outcomes(store: DataFrame, outcomes: DataFrame, kinds=(COMPLETED, FAIL
         return F.when(flag, new).otherwise(F.col(old)).alias(old)
 
     out = []
-    for c in schemas.INCIDENT_COLUMNS:
+    for c in [*schemas.INCIDENT_COLUMNS, *[c for c in store.columns if c not in schemas.INCIDENT_COLUMNS]]:
         if c == "ai_status":
             out.append(F.coalesce(F.col("_last.outcome"), F.col(c)).alias(c))
         elif c == "updated_at":
@@ -121,6 +122,14 @@ def apply_outcomes(store: DataFrame, outcomes: DataFrame, kinds=(COMPLETED, FAIL
     return joined.select(*out)
 
 
+def latest_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Each incident's latest success and latest failure: all that later outcomes are compared with."""
+    rest = [c for c in outcomes.columns if c not in ("incident_id", "outcome")]
+    latest = (outcomes.filter(F.col("outcome").isin(COMPLETED, FAILED)).groupBy("incident_id", "outcome")
+              .agg(F.max_by(F.struct(*rest), F.struct("applied_at", "seq")).alias("_latest")))
+    return latest.select("incident_id", "outcome", "_latest.*").select(*outcomes.columns)
+
+
 def record_analyses(store: DataFrame, parsed: DataFrame) -> DataFrame:
     """Incidents after their latest successful analysis; everything else unchanged."""
     return apply_outcomes(store, to_outcomes(parsed), kinds=(COMPLETED,))

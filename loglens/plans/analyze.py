@@ -46,17 +46,25 @@ def store_outcomes(spark: SparkSession, store: IncidentStore, logs: DataFrame, s
 
     Model answers are written once before they are split into outcomes, so a recomputed
     stage never calls the model twice for one answer. A caller that may repeat a run names it by
-    ``batch``: finished answers of that name are used again. Returned debugging queries are kept
-    as text and never run.
+    ``batch``: answers of that name are used again for the same incident and prompt, and only
+    the others are asked, failed calls included. Returned debugging queries are kept as text and never run.
     """
     targets = incidents.current_incidents(analysis_targets(store.current(), ids), now)
     ev = evidence.collect_evidence(targets, logs)
     request = prompts.render_prompts(targets, ev)
     answers_path = f"{answers_dir}/batch={batch or uuid.uuid4().hex}"
-    if not path_exists(spark, f"{answers_path}/_SUCCESS"):
-        stage(request).select("id", "prompt", "reply_text", "call_error", "answered_at", "seq") \
-            .write.mode("append").parquet(answers_path)
+    columns = ["id", "prompt", "reply_text", "call_error", "answered_at", "seq"]
+    repeated = path_exists(spark, f"{answers_path}/_SUCCESS")
+    if repeated:
+        answered = spark.read.parquet(answers_path).where("call_error IS NULL").select("id", "prompt")
+        open_requests = request.join(answered, ["id", "prompt"], "left_anti")
+    else:
+        open_requests = request
+    if not repeated or not open_requests.isEmpty():
+        stage(open_requests).select(columns).write.mode("append").parquet(answers_path)
     answers = spark.read.parquet(answers_path)
+    if repeated:
+        answers = answers.join(request.select("id", "prompt"), ["id", "prompt"], "left_semi").select(columns)
     parsed = analysis.parse_replies(answers.withColumnRenamed("id", "incident_id"))
     return store.append_outcomes(analysis.to_outcomes(parsed, applied_at="answered_at", seq="seq"))
 

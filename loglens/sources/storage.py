@@ -13,6 +13,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, in ascending order; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory())
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet at ``path`` with ``schema``; an empty frame when nothing was written there yet."""
     if path_exists(spark, path):

@@ -7,6 +7,7 @@ replayed batch only adds outcome rows that the current-state view deduplicates.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ def stream_analyze(spark: SparkSession, requests: DataFrame, store: IncidentStor
     """Analyze the incidents that ``requests`` name.
 
     ``logs`` and ``now`` may be functions, which are called for each micro-batch: a log table
-    read once does not see files that are added later. A repeated batch uses its model answers again.
+    read once does not see files that are added later. A repeated batch uses its model answers
+    again; they are filed under the stream's own id, so streams may share ``answers_dir``.
     """
     def analyze(batch: DataFrame, batch_id: int) -> None:
         parsed = notices.parse_incident_notices(batch).filter("is_valid")
@@ -33,8 +35,9 @@ def stream_analyze(spark: SparkSession, requests: DataFrame, store: IncidentStor
         ids = resolved.filter("found").select(F.col("incident_id").alias("id")).distinct()
         if ids.isEmpty():
             return
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]  # stays when the stream restarts
         run_analysis(spark, store, logs() if callable(logs) else logs, stage, answers_dir,
-                     now() if callable(now) else now, ids=ids, batch=f"stream-{batch_id}")
+                     now() if callable(now) else now, ids=ids, batch=f"{stream}-{batch_id}")
 
     writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(analyze)
     if trigger:

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from loglens import jobs
-from loglens.operators import detectors, evidence, incidents
+from loglens.operators import analysis, detectors, evidence, incidents
 from loglens.sources import tables
 from loglens.sources.logs import read_logs, write_logs
 
@@ -43,4 +43,5 @@ def test_python_runs_only_in_the_model_call(spark, sf001):
                  "parse_model_replies", "overview_metrics"):
         text = plan_of(getattr(jobs, name)(spark, sf001))
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text and "MapInPandas" not in text, name
-    assert "MapInPandas" in plan_of(jobs.run_model(spark, sf001))
+    asked = analysis.run_model(jobs.incident_prompts(spark, sf001), lambda: lambda prompt, **_: "{}")
+    assert "MapInPandas" in plan_of(asked)

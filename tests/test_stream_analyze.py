@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from loglens import schemas
+from loglens.plans.analyze import run_analysis
 from loglens.sources.incident_store import IncidentStore
 from loglens.streaming.analyze import stream_analyze
 from loglens.streaming.ingest import run_to_end
@@ -44,3 +45,25 @@ def test_notice_stream_analyzes_known_incidents(spark, tmp_path):
     assert [r.incident_id for r in missing] == ["nope"]
     answers = spark.read.parquet(str(tmp_path / "answers")).collect()
     assert len(answers) == 1 and "disk full" in answers[0].prompt
+
+
+def test_a_new_checkpoint_asks_anew_and_a_repeated_run_asks_nothing_twice(spark, tmp_path):
+    row = lambda i: (i, "OPEN", "WARNING", "svc", at(10), at(1), ["svc"], 3, 0.0, 0.5, "ERROR_SPIKE", "PENDING", None, None, [], 0.0, AS_OF, AS_OF, None, None)
+    store = IncidentStore(spark, str(tmp_path / "store"), seed=spark.createDataFrame([row("first"), row("second")], schemas.INCIDENT_SCHEMA))
+    logs, asked = logs_df(spark, [log(at(5), service="svc", severity="ERROR", message="disk full")]), []
+
+    def stage(prompts):
+        asked.append(sorted(r.id for r in prompts.select("id").collect()))
+        return prompts.select("id", "prompt", F.lit('{"summary": "seen"}').alias("reply_text"), F.lit(None).cast("string").alias("call_error"),
+                              F.lit(AS_OF).cast("timestamp").alias("answered_at"), F.lit(1).cast("long").alias("seq"))
+
+    for incident in ("first", "second"):  # the second stream starts with a checkpoint of its own and the same answers folder
+        source = str(tmp_path / incident)
+        spark.createDataFrame([(1, AS_OF, notice(incident))], schemas.PUSH_REQUEST_SCHEMA).write.parquet(source)
+        run_to_end([stream_analyze(spark, parquet_stream(spark, source, schemas.PUSH_REQUEST_SCHEMA), store, logs, stage, str(tmp_path / "answers"),
+                                   str(tmp_path / "missing"), f"{source}-checkpoint", AS_OF, trigger={"availableNow": True})])
+    assert asked == [["first"], ["second"]]
+    assert {r.id: r.ai_status for r in store.current().collect()} == {"first": "COMPLETED", "second": "COMPLETED"}
+    for ids in (["first"], ["first"], ["first", "second"]):
+        run_analysis(spark, store, logs, stage, str(tmp_path / "answers"), AS_OF, ids=ids, batch="again")
+    assert asked[2:] == [["first"], ["second"]]
