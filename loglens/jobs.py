@@ -475,6 +475,18 @@ def analyze_incidents(spark: SparkSession, d: str) -> DataFrame:
     return run_analysis(spark, store, _logs(spark, d), _replay_stage(spark, d), _fresh(spark, "answers"), now)
 
 
+def compact_incident_store(spark: SparkSession, d: str) -> DataFrame:
+    """Fill a store with the incidents and the outcomes of their analysis, compact it and read it back."""
+    from loglens.plans.analyze import store_outcomes
+    from loglens.sources.incident_store import IncidentStore
+    known = tables.incident_store(spark, d)
+    store = IncidentStore(spark, _fresh(spark, "incident-store"))
+    store.insert_new(known)
+    store_outcomes(spark, store, _logs(spark, d), _replay_stage(spark, d), _fresh(spark, "answers"), store_present(known))
+    store.compact()
+    return store.current()
+
+
 def record_analyses_stored(spark: SparkSession, d: str) -> DataFrame:
     parsed = analysis.parse_model_replies(tables.model_replies(spark, d)).filter(F.col("outcome") == analysis.COMPLETED)
     store = _store(spark, d)
@@ -621,6 +633,11 @@ def incident_outages(spark: SparkSession, d: str) -> DataFrame:
     return incidents.incident_outages(tables.incident_store(spark, d))
 
 
+def similar_past_incidents(spark: SparkSession, d: str) -> DataFrame:
+    from loglens.operators import similar
+    return similar.similar_past_incidents(_current(spark, d), _logs(spark, d))
+
+
 def ingest_delay(spark: SparkSession, d: str) -> DataFrame:
     return metrics.ingest_delay(ingest.judge_messages(_push_requests(spark, d)))
 

@@ -109,16 +109,23 @@ def add_error_signature(logs: DataFrame, keep_template: bool = False) -> DataFra
     return out
 
 
-def judge_messages(requests: DataFrame, default_tz: str = "UTC") -> DataFrame:
+def bare_messages(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Messages without a push envelope, in the shape of ``decode_envelopes``: the body itself is the payload."""
+    none = F.lit(None).cast("string")
+    return requests.withColumns({"message_id": none, "payload": F.col(body), "reason": none})
+
+
+def judge_messages(requests: DataFrame, default_tz: str = "UTC", enveloped: bool = True) -> DataFrame:
     """All ingest steps at once: one row per request with its log fields and reason.
 
     ``reason`` is null for storable rows. Rows keep ``request_id``, ``received_at`` and
-    ``body`` so rejects can be written with the raw text.
+    ``body`` so rejects can be written with the raw text. Without ``enveloped``, each body is a
+    log's JSON, as pulled from the topic, and nothing is unwrapped or decoded.
     """
-    decoded = decode_envelopes(requests)
+    decoded = decode_envelopes(requests) if enveloped else bare_messages(requests)
     bound = parse_log_payloads(decoded.withColumnRenamed("reason", "envelope_reason"))
     normalized = normalize_timestamps(bound, default_tz)
-    payload_bad = ~F.col("ok") | (F.col("ts_text").isNotNull() & ~F.col("valid_form"))
+    payload_bad = ~F.coalesce("ok", F.lit(False)) | (F.col("ts_text").isNotNull() & ~F.col("valid_form"))
     reason = (F.when(F.col("envelope_reason").isNotNull(), F.col("envelope_reason"))
                .when(payload_bad, F.lit(PAYLOAD_REASON))
                .otherwise(validation_reason()))
@@ -132,6 +139,18 @@ def to_log_rows(judged: DataFrame) -> DataFrame:
     return rows.select(*schemas.LOG_COLUMNS, utc_date(F.col("ts")).alias("log_date"))
 
 
+def signed_messages(judged: DataFrame) -> DataFrame:
+    """One row per message, ready to be stored once and split later.
+
+    A storable message has its log columns and day; a refused one has its raw ``body`` and ``reason``.
+    """
+    storable = F.col("reason").isNull()
+    signed = add_error_signature(judged)
+    return signed.select("request_id", "received_at", F.when(~storable, F.col("body")).alias("body"), "reason",
+                         *[F.when(storable, F.col(c)).alias(c) for c in schemas.LOG_COLUMNS],
+                         F.when(storable, utc_date(F.col("ts"))).alias("log_date"))
+
+
 def to_rejects(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "body", "reason")
 

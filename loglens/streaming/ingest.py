@@ -26,15 +26,17 @@ def _sink(frame: DataFrame, path: str, checkpoint: str, partition_by=None, trigg
 
 
 def stream_ingest(messages: DataFrame, logs_path: str, rejects_path: str, checkpoint_root: str,
-                  trigger: dict | None = None, default_tz: str = "UTC", spread: int | None = None) -> list[StreamingQuery]:
+                  trigger: dict | None = None, default_tz: str = "UTC", spread: int | None = None,
+                  enveloped: bool = True) -> list[StreamingQuery]:
     """Start the log and reject sinks over a stream of push requests (request_id, received_at, body).
 
     ``spread`` repartitions each micro-batch round robin before decoding; use it when the
     source delivers few large files per trigger, and leave it unset for many small ones.
+    Without ``enveloped``, each body is a log's JSON without a push envelope.
     """
     if spread:
         messages = messages.repartition(spread)
-    judged = ingest.judge_messages(messages, default_tz)
+    judged = ingest.judge_messages(messages, default_tz, enveloped)
     return [
         _sink(ingest.to_log_rows(judged), logs_path, f"{checkpoint_root}/logs", "log_date", trigger),
         _sink(ingest.to_rejects(judged), rejects_path, f"{checkpoint_root}/rejects", None, trigger),

@@ -7,7 +7,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from loglens import schemas
 from loglens.operators import ingest
+from loglens.plans.ingest import run_ingest
 from loglens.sources import tables
 from tests import python_model_ingest as ref
 from tests.conftest import data_root
@@ -105,3 +107,17 @@ def test_text_messages_ingest_like_the_table(spark, sf0001, tmp_path):
     assert rejects_text.count() == rejects_table.count()
     streamed = read_messages(spark, str(tmp_path / "lines"), stream=True, fmt="text")
     assert streamed.isStreaming and streamed.columns == ["request_id", "received_at", "body"]
+
+
+def test_bare_messages_need_no_envelope(spark, tmp_path):
+    """Made-up messages as pulled from a topic: the body is the log's own JSON."""
+    bodies = ['{"ts": "2026-05-06T12:00:00Z", "service": "s", "message": "took 5 ms"}', '{"message": {"data": "%%%"}, "subscription": "x"}',
+              '{"subscription": "x"}', '{"ts": "yesterday", "service": "s", "message": "m"}', "no json", "", None]
+    requests = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], schemas.PUSH_REQUEST_SCHEMA)
+    judged = {r.request_id: r for r in run_ingest(requests, str(tmp_path / "logs"), str(tmp_path / "rejects"), enveloped=False).collect()}
+    bad = ingest.PAYLOAD_REASON
+    assert [judged[i].reason for i in range(7)] == [None, bad, ingest.MISSING_TS, bad, bad, bad, bad]
+    assert (judged[0].service, judged[0].body, str(judged[0].log_date)) == ("s", None, "2026-05-06") and len(judged[0].error_signature) == 16
+    assert judged[2].service is None
+    assert spark.read.parquet(str(tmp_path / "logs")).count() == 1
+    assert sorted((r.request_id, r.body) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()) == list(enumerate(bodies))[1:]
