@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.session import fresh_location
@@ -22,12 +22,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df``, a stored table of narrow rows, marked for broadcast if it has at most ``max_rows``.
+def small_side(df: DataFrame, max_rows: int = 1_000_000, values: Column | None = None) -> DataFrame:
+    """``df``, a stored table of numbers, marked for broadcast if it has at most ``max_rows``.
 
-    A larger table is joined by shuffling both sides.
+    Where rows hold arrays, ``values`` is their size, and counts instead of rows. A larger table
+    is joined by shuffling both sides.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.count() if values is None else df.agg(F.sum(values + 1)).first()[0] or 0
+    return F.broadcast(df) if size <= max_rows else df
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines of the given numbers, counted from 0; null if either is null."""
+    def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        out = []
+        for t, held in zip(texts.to_pylist(), numbers.to_pylist()):
+            gone = set(held or ())
+            out.append(None if t is None or held is None else "\n".join([line for i, line in enumerate(t.split("\n")) if i not in gone]))
+        return pa.array(out, pa.string())
+
+    return F.arrow_udf(cut, "string")(text, removed)
 
 
 def utf8_values(texts: pa.Array) -> list[bytes]:

@@ -3,26 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.common import list_array, small_side, stored
+from loglens.llm.common import small_side, stored, without_lines
 from loglens.llm.components import connected_components, smallest_members
 
 #: Characters per shingle, few enough that a line of 40 characters with another year or number stays similar.
 SHINGLE = 4
-#: Bands and minima per band: a pair with a Jaccard similarity of 0.8 shares a band with a probability of 0.997.
-#: Unrelated lines of one language share many short shingles; six minima keep them apart.
-BANDS, ROWS = 19, 6
+
+
+@dataclass(frozen=True)
+class Banding:
+    """Buckets from the least hashes of shingles of ``chars`` characters: ``bands`` keys of ``rows`` minima each, for lines of some lengths."""
+
+    chars: int
+    bands: int
+    rows: int
+    shortest: int
+    longest: int
+
+
+#: Lines of one language share many short shingles but few long ones, so long lines are bucketed by long
+#: shingles. If two have a similarity of 0.8 over four characters, it is at least 0.64 over eight, and they
+#: share a bucket with a probability of 0.98. Short lines need short shingles, and so more minima to keep unrelated
+#: ones apart (0.997). The last kind catches lines that repeat one pattern, such as rulers, whatever their lengths.
+BANDINGS = (Banding(8, 14, 3, 40, 1 << 31), Banding(4, 19, 6, 0, 50), Banding(4, 1, 10, 0, 1 << 31))
 #: Lines of one bucket that are compared in one unit of work, and their characters.
 BLOCK_LINES, BLOCK_CHARS = 1024, 1 << 20
 
+#: Different lines that a task remembers, so as to sign each of them once.
+SEEN = 1 << 20
 _RNG = np.random.default_rng(20240229)
-_FACTORS = _RNG.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RNG.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _RNG.integers(0, 1 << 31, 128, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RNG.integers(0, 1 << 32, 128, dtype=np.uint32)
 
 
 def normalised(line: Column) -> Column:
@@ -30,43 +49,56 @@ def normalised(line: Column) -> Column:
     return F.btrim(F.lower(line), F.lit(" \t\r\x0b\x0c\x00"))
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One 64-bit bucket key per line (of ``SHINGLE`` characters or more) and band."""
+def band_keys(lines: list[str], banding: Banding) -> np.ndarray:
+    """One 64-bit bucket key per line, of at least as many characters as a shingle, and band."""
+    width = banding.chars
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-    chars = np.concatenate([chars, np.zeros(SHINGLE, np.uint32)])
-    n = len(chars) - SHINGLE
+    chars = np.concatenate([chars, np.zeros(width, np.uint32)])
+    n = len(chars) - width
     shingles = np.zeros(n, np.uint32)
-    for i in range(SHINGLE):
+    for i in range(width):
         shingles = (shingles ^ chars[i:i + n]) * np.uint32(0x01000193)
     shingles ^= shingles >> np.uint32(15)
     shingles *= np.uint32(0x2C1B3C6D)
     shingles ^= shingles >> np.uint32(12)
     ends = np.cumsum(lengths)
     inside = np.ones(n, bool)
-    for i in range(1, SHINGLE):
+    for i in range(1, width):
         inside[ends - i] = False
     shingles = shingles[inside]
-    starts = np.concatenate([[0], np.cumsum(lengths - SHINGLE + 1)[:-1]])
-    keys = np.zeros((len(lines), BANDS), np.uint64)
-    for i, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
-        least = np.minimum.reduceat(shingles * factor + shift, starts).astype(np.uint64)
-        band = i // ROWS
+    starts = np.concatenate([[0], np.cumsum(lengths - width + 1)[:-1]])
+    keys = np.full((len(lines), banding.bands), width * banding.rows, np.uint64)
+    for i in range(banding.bands * banding.rows):
+        least = np.minimum.reduceat(shingles * _FACTORS[i] + _SHIFTS[i], starts).astype(np.uint64)
+        band = i // banding.rows
         keys[:, band] = (keys[:, band] ^ least ^ np.uint64(band << 40)) * np.uint64(0x9E3779B97F4A7C15)
         keys[:, band] ^= keys[:, band] >> np.uint64(29)
     return keys.view(np.int64)
 
 
-def _bands(lines: pa.Array) -> pa.Array:
-    texts, out, i = lines.to_pylist(), [], 0
-    while i < len(texts):
-        j, held = i, 0
-        while j < len(texts) and (held < 1 << 17 or j == i):
-            held += len(texts[j])
-            j += 1
-        out.append(band_keys(texts[i:j]))
-        i = j
-    return list_array(np.concatenate(out).ravel() if out else np.empty(0, np.int64), np.full(len(texts), BANDS))
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bucket keys of each different line that a task meets: ``line_id, chars, band``."""
+    seen: set[int] = set()
+    for batch in batches:
+        ids, texts, held = [], [], 0
+        for id_, text in zip(chain(batch.column(0).to_pylist(), [None]), chain(batch.column(1), [None])):
+            if id_ is not None and id_ not in seen:
+                seen.add(id_)
+                ids.append(id_)
+                texts.append(text.as_py())
+                held += len(texts[-1])
+            if texts and (id_ is None or held > 1 << 17):
+                lengths, numbers = np.fromiter(map(len, texts), np.int32, len(texts)), np.array(ids)
+                for banding in BANDINGS:
+                    own = np.flatnonzero((lengths >= banding.shortest) & (lengths < banding.longest))
+                    if own.size:
+                        keys = band_keys([texts[i] for i in own], banding)
+                        columns = np.repeat(numbers[own], banding.bands), np.repeat(lengths[own], banding.bands), keys.ravel()
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["line_id", "chars", "band"])
+                ids, texts, held = [], [], 0
+        if len(seen) > SEEN:
+            seen.clear()
 
 
 def similar_forest(texts: list[str], sides: list[int], similarity: float) -> np.ndarray:
@@ -97,16 +129,18 @@ def near_line_links(lines: DataFrame, similarity: float) -> DataFrame:
     bucket are compared in blocks of bounded size, and only enough links to connect them are
     returned. Texts travel only for lines that share a bucket with another one.
     """
-    banded = lines.where(F.length("line") > SHINGLE).select("line_id", F.length("line").alias("chars"), F.arrow_udf(_bands, "array<long>")("line").alias("bands"))
-    members = banded.select("line_id", "chars", F.explode("bands").alias("band")).repartition("band")
+    signed = lines.where(F.length("line") > SHINGLE).select("line_id", "line").mapInArrow(_sign, "line_id long, chars int, band long")
+    # One sort by bucket drops lines that several tasks signed, and then those that meet no other.
+    bucket = Window.partitionBy("band")
+    once = signed.withColumn("before", F.lag("line_id").over(bucket.orderBy("line_id"))).where("before IS NULL OR before != line_id")
+    members = stored(once.withColumn("n", F.count("*").over(bucket)).where("n > 1").select("line_id", "chars", "band"), "buckets")
     # Similar lines mostly meet in several bands: buckets with the same lines are compared once.
     sums = [F.sum(F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1 << 31))).alias(f"sum_{seed}") for seed in (1, 2)]
     same = ["low", "high", "n", "sum_1", "sum_2"]
     buckets = (members.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"), F.sum("chars").alias("total"), *sums)
-               .where("low != high").groupBy(*same, "total").agg(F.min("band").alias("band"))
+               .groupBy(*same, "total").agg(F.min("band").alias("band"))
                .select("band", F.greatest(F.ceil(F.col("n") / BLOCK_LINES), F.ceil(F.col("total") / BLOCK_CHARS)).cast("int").alias("blocks")))
-    # The length stays in the join so that both readers of the banded lines share one shuffle.
-    placed = stored(members.join(buckets, "band").groupBy("line_id", "band", "blocks").agg(F.max("chars").alias("chars")), "buckets")
+    placed = stored(members.join(buckets, "band").select("line_id", "band", "blocks"), "placed-lines")
     block = F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")
     placed_twice = placed.select("line_id", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     unit = F.struct("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
@@ -148,14 +182,14 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     groups = distinct.join(roots, distinct["line_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "line_id"))
     kept = groups.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     decided = groups.join(kept, "root").select("line_id", "kept")
-    removed = small_side(stored(
+    removed = stored(
         lines.select("doc_id", "text_key", "pos", "line_id").join(decided, "line_id").where(place != F.col("kept"))
-             .groupBy(F.col("doc_id").alias("removed_id"), "text_key").agg(F.collect_set("pos").alias("removed")), "removed-lines"))
+             .groupBy(F.col("doc_id").alias("removed_id"), "text_key").agg(F.collect_set("pos").alias("removed")), "removed-lines")
+    removed = small_side(removed, values=F.size("removed"))
 
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{id_col}`").alias("own_id"), same.alias("own_key"))
     joined = whole.join(removed, F.col("own_id").eqNullSafe(F.col("removed_id")) & F.col("own_key").eqNullSafe(F.col("text_key")), "left")
-    parts = F.split(F.col("doc")[text_col], "\n", -1)
-    rest = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("removed", i)), "\n")
-    text = F.when(F.col("removed").isNull(), F.col("doc")[text_col]).otherwise(rest)
+    n_lines = F.length(F.col("doc")[text_col]) - F.length(F.replace(F.col("doc")[text_col], F.lit("\n"))) + 1
+    text = F.when(F.col("removed").isNull(), F.col("doc")[text_col]).otherwise(without_lines(F.when(F.col("removed").isNotNull(), F.col("doc")[text_col]), F.col("removed")))
     return joined.select(*[(text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns],
-                         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+                         F.coalesce(n_lines, F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))

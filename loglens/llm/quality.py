@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.common import list_array, stored, utf8_values
@@ -48,7 +48,8 @@ def measure(text: bytes) -> tuple[list[int], dict[int, tuple[int, list[int]]]]:
         parts = line.lower().split()
         key = xxhash.xxh64_intdigest(b" ".join(parts)) - (1 << 63)
         words_held, places = held.get(key, (0, []))
-        held[key] = words_held + len(parts), [*places, i]
+        places.append(i)
+        held[key] = words_held + len(parts), places
     return [len(words), _characters(text) - spaces, symbols, len(lines) - len({line for _, line in lines}), repeated_words(words)], held
 
 
@@ -67,11 +68,6 @@ def measures(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "line_words", "places"])
 
 
-def without_lines(text: Column, removed: Column) -> Column:
-    """The text without the lines of the given numbers, counted from 0."""
-    return F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
-
-
 def quality_report(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50, min_documents: int = 20,
                    max_host_percent: float = 1.0, min_host_documents: int = 5, max_lost_percent: float = 70.0,
                    id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -85,8 +81,8 @@ def quality_report(docs: DataFrame, min_words: int = 50, max_repeated_percent: i
     from all documents but those with the first text that holds it, so that of a group of copies
     one stays. A document that loses more than ``max_lost_percent`` of its words is rejected.
 
-    Returns one row per input row: the id, the measures, ``removed_lines`` (the numbers of its
-    boilerplate lines, for ``without_lines``), ``removed_words``, ``base_failed`` and ``kept``. Null texts count as empty, null hosts as one host, and null or repeated ids are
+    Returns one row per input row: the id, the measures, ``base_failed``, ``kept``, ``removed_lines``
+    (the numbers of its boilerplate lines, for ``common.without_lines``) and ``removed_words``. Null texts count as empty, null hosts as one host, and null or repeated ids are
     carried through. Further columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -107,7 +103,6 @@ def quality_report(docs: DataFrame, min_words: int = 50, max_repeated_percent: i
             .groupBy("host", "text_key").agg(F.sum("line_words").alias("removed_words"), F.array_sort(F.flatten(F.collect_list("places"))).alias("removed_lines")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return (measured.drop("lines", "line_words", "places").join(lost, ["host", "text_key"], "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
-                    F.coalesce("removed_words", F.lit(0)).alias("removed_words"), failed.alias("base_failed"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_words") * 100 <= max_lost_percent * F.col("n_words"))))
+            .withColumns({"base_failed": failed, "removed_words": F.coalesce("removed_words", F.lit(0)), "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>"))})
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("base_failed") & (F.col("removed_words") * 100 <= max_lost_percent * F.col("n_words"))).alias("kept"), "removed_lines", "removed_words"))

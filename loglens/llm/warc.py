@@ -206,7 +206,7 @@ def read_archives(archives: DataFrame, archive_col: str = "archive", with_payloa
                 yield _batch(rows, columns)
 
     names = archives.select(archive_col)
-    return names.repartition(F.col(archive_col)).mapInArrow(read, RECORD_SCHEMA)
+    return names.repartitionByRange(max(1, names.count()), archive_col).mapInArrow(read, RECORD_SCHEMA)  # about one to each task
 
 
 def _batch(rows: list[dict], columns: list[str]) -> pa.RecordBatch:

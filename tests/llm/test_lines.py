@@ -63,3 +63,31 @@ def test_null_and_repeated_ids_and_empty_tables(spark):
     found = lines.drop_repeated_lines(documents(spark, texts, ids=[None, 7, 7, 8])).collect()
     assert sorted((str(r.doc_id), r.text) for r in found if r.text is not None) == [("7", texts[0]), ("7", texts[0]), ("None", "")]
     assert lines.drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_most_lines_at_the_limit_share_a_bucket():
+    """Pairs with a similarity of just 0.8, whose edits are spread as badly as can be."""
+    rng, found, pairs = random.Random(5), 0, 0
+    for length in (30, 45, 60, 120, 400):
+        for seed in range(200):
+            a = prose(1000 * length + seed, length).replace("\n", " ")[:length]
+            b = list(a)
+            shingles = lambda x: {x[i:i + 4] for i in range(len(x) - 3)}
+            best = None
+            for i in sorted(range(length), key=lambda i: (i % 8, rng.random())):
+                b[i] = "#"
+                x, y = shingles(a), shingles("".join(b))
+                if len(x & y) < 0.8 * len(x | y):
+                    break
+                best = "".join(b)
+            if best:
+                pairs += 1
+                found += any((lines.band_keys([a], g) == lines.band_keys([best], g)).any() for g in lines.BANDINGS if g.shortest <= length < g.longest)
+    assert pairs > 600 and found >= 0.95 * pairs
+
+
+def test_rulers_of_any_length_and_very_long_texts(spark):
+    texts = ["-" * 6 + "\n" + "-" * 90, "word " * 400_000, "\n".join(["repeated line"] * 100_000)]
+    found = {r.doc_id: r for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert (found[0].text, found[1].text, found[2].text) == ("------", texts[1], "repeated line")
+    assert (found[2].n_lines, found[2].n_removed) == (100_000, 99_999)

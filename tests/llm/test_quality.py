@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from loglens.llm import quality
+from loglens.llm import common, quality
 from tests.llm.rows import ODD, documents, prose
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -38,7 +38,7 @@ def test_kept_documents_name_their_boilerplate_lines(spark):
     texts = [f"{footer.upper()}\n\n{prose(i, 96)}\n{footer}" for i in range(30)]
     docs = documents(spark, texts)
     report = quality.quality_report(docs)
-    found = {r.doc_id: r for r in docs.join(report, "doc_id").withColumn("clean", quality.without_lines(F.col("text"), F.col("removed_lines"))).collect()}
+    found = {r.doc_id: r for r in docs.join(report, "doc_id").withColumn("clean", common.without_lines(F.col("text"), F.col("removed_lines"))).collect()}
     assert all(r.kept for r in found.values())
     assert (found[0].clean, found[0].removed_words) == (texts[0], 0)
     assert all((found[i].clean, found[i].removed_lines, found[i].removed_words) == ("\n" + prose(i, 96), [0, 10], 24) for i in range(1, 30))
@@ -63,3 +63,10 @@ def test_null_hosts_repeated_ids_and_empty_tables(spark):
     docs = documents(spark, [prose(1, 60)] * 3, ids=[5, 5, None], source=None)
     assert [r.kept for r in quality.quality_report(docs).collect()] == [True] * 3
     assert quality.quality_report(documents(spark, [])).collect() == []
+
+
+def test_columns_and_many_equal_lines(spark):
+    text = "again and again\n" * 100_000
+    report = quality.quality_report(documents(spark, [text]).withColumnRenamed("lang", "host").withColumnRenamed("n_chars", "lines"))
+    assert report.columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    assert report.first()[:7] == (0, 300_000, 1_300_000, 0, 99_999, 300_000, True)

@@ -4,6 +4,7 @@ import io
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from loglens.llm import warc
 from tests.llm.rows import ODD, prose
@@ -63,3 +64,10 @@ def test_damaged_archives_and_records_are_reported():
     whole = archive([b"one", b"two"])
     assert list(warc.read_frames(io.BytesIO(whole[:-3]))) == [b"one", None]
     assert list(warc.read_frames(io.BytesIO(whole + b"noise"))) == [b"one", b"two", None]
+
+
+def test_archives_are_read_by_as_many_tasks(spark, tmp_path):
+    written = [warc.write_pages(pages(spark, [prose(i, 30)]), f"file://{tmp_path}/{i}") for i in range(4)]
+    archives = written[0].union(written[1]).union(written[2]).union(written[3])
+    tasks = warc.read_archives(archives).withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.countDistinct("archive").alias("n")).collect()
+    assert len(tasks) == 4 and {t.n for t in tasks} == {1}
