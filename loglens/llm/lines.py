@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.common import small_side, stored, without_lines
-from loglens.llm.components import connected_components, smallest_members
+from loglens.llm.components import connected_components
 
 #: Characters per shingle, few enough that a line of 40 characters with another year or number stays similar.
 SHINGLE = 4
@@ -20,20 +20,25 @@ SHINGLE = 4
 
 @dataclass(frozen=True)
 class Banding:
-    """Buckets from the least hashes of shingles of ``chars`` characters: ``bands`` keys of ``rows`` minima each, for lines of some lengths."""
+    """Buckets from the least hashes of shingles of ``chars`` characters: ``bands`` keys of ``rows`` minima each.
+
+    It is for lines of ``shortest`` characters or more and below ``longest``, and with ``repeating`` only for those
+    in which the first four characters occur again.
+    """
 
     chars: int
     bands: int
     rows: int
     shortest: int
     longest: int
+    repeating: bool = False
 
 
 #: Lines of one language share many short shingles but few long ones, so long lines are bucketed by long
 #: shingles. If two have a similarity of 0.8 over four characters, it is at least 0.64 over eight, and they
 #: share a bucket with a probability of 0.98. Short lines need short shingles, and so more minima to keep unrelated
 #: ones apart (0.997). The last kind catches lines that repeat one pattern, such as rulers, whatever their lengths.
-BANDINGS = (Banding(8, 14, 3, 40, 1 << 31), Banding(4, 19, 6, 0, 50), Banding(4, 1, 10, 0, 1 << 31))
+BANDINGS = (Banding(8, 14, 3, 40, 1 << 31), Banding(4, 19, 6, 0, 50), Banding(4, 1, 10, 0, 1 << 31, repeating=True))
 #: Lines of one bucket that are compared in one unit of work, and their characters.
 BLOCK_LINES, BLOCK_CHARS = 1024, 1 << 20
 
@@ -41,12 +46,11 @@ BLOCK_LINES, BLOCK_CHARS = 1024, 1 << 20
 SEEN = 1 << 20
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(0, 1 << 31, 128, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RNG.integers(0, 1 << 32, 128, dtype=np.uint32)
 
 
-def normalised(line: Column) -> Column:
-    """The line in lower case, without white space at its ends."""
-    return F.btrim(F.lower(line), F.lit(" \t\r\x0b\x0c\x00"))
+def normalised(text: str) -> list[str]:
+    """The lines of a text in lower case, without white space at their ends."""
+    return [line.strip(" \t\r\x0b\x0c\x00") for line in text.lower().split("\n")]
 
 
 def band_keys(lines: list[str], banding: Banding) -> np.ndarray:
@@ -69,94 +73,120 @@ def band_keys(lines: list[str], banding: Banding) -> np.ndarray:
     shingles = shingles[inside]
     starts = np.concatenate([[0], np.cumsum(lengths - width + 1)[:-1]])
     keys = np.full((len(lines), banding.bands), width * banding.rows, np.uint64)
+    hashes = np.empty_like(shingles)
     for i in range(banding.bands * banding.rows):
-        least = np.minimum.reduceat(shingles * _FACTORS[i] + _SHIFTS[i], starts).astype(np.uint64)
+        np.multiply(shingles, _FACTORS[i], out=hashes)
+        least = np.minimum.reduceat(hashes, starts).astype(np.uint64)
         band = i // banding.rows
         keys[:, band] = (keys[:, band] ^ least ^ np.uint64(band << 40)) * np.uint64(0x9E3779B97F4A7C15)
         keys[:, band] ^= keys[:, band] >> np.uint64(29)
     return keys.view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bucket keys of each different line that a task meets: ``line_id, chars, band``."""
+def line_keys(ids: np.ndarray, lines: list[str]) -> dict[int, np.ndarray]:
+    """The bucket keys of each line of more than ``SHINGLE`` characters, by its id."""
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    repeats = np.fromiter((line.find(line[:SHINGLE], 1) > 0 for line in lines), bool, len(lines))
+    keys: dict[int, list[np.ndarray]] = {}
+    for g in BANDINGS:
+        own = np.flatnonzero((lengths > max(SHINGLE, g.shortest - 1)) & (lengths < g.longest) & (repeats | (not g.repeating)))
+        if own.size:
+            for id_, row in zip(ids[own].tolist(), band_keys([lines[i] for i in own], g)):
+                keys.setdefault(id_, []).append(row)
+    return {id_: np.concatenate(rows) for id_, rows in keys.items()}
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line that is not blank: ``doc_id, text_key, pos, line_id, chars``, and its ``bands`` where the task meets it first."""
     seen: set[int] = set()
+
+    def placed(rows: list[tuple], new: dict[int, str]) -> pa.RecordBatch:
+        keys = line_keys(np.fromiter(new, np.int64, len(new)), list(new.values()))
+        doc, text_key, pos, ids, chars = zip(*rows)
+        bands = pa.array([keys.pop(i, None) for i in ids], pa.list_(pa.int64()))
+        types = pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32()
+        return pa.RecordBatch.from_arrays([*[pa.array(c, t) for c, t in zip((doc, text_key, pos, ids, chars), types)], bands], ["doc_id", "text_key", "pos", "line_id", "chars", "bands"])
+
     for batch in batches:
-        ids, texts, held = [], [], 0
-        for id_, text in zip(chain(batch.column(0).to_pylist(), [None]), chain(batch.column(1), [None])):
-            if id_ is not None and id_ not in seen:
-                seen.add(id_)
-                ids.append(id_)
-                texts.append(text.as_py())
-                held += len(texts[-1])
-            if texts and (id_ is None or held > 1 << 17):
-                lengths, numbers = np.fromiter(map(len, texts), np.int32, len(texts)), np.array(ids)
-                for banding in BANDINGS:
-                    own = np.flatnonzero((lengths >= banding.shortest) & (lengths < banding.longest))
-                    if own.size:
-                        keys = band_keys([texts[i] for i in own], banding)
-                        columns = np.repeat(numbers[own], banding.bands), np.repeat(lengths[own], banding.bands), keys.ravel()
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["line_id", "chars", "band"])
-                ids, texts, held = [], [], 0
+        rows, new, held = [], {}, 0
+        for doc_id, text_key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for pos, line in enumerate(normalised(text)):
+                if line:
+                    id_ = xxhash.xxh64_intdigest(line.encode()) - (1 << 63)
+                    rows.append((doc_id, text_key, pos, id_, len(line)))
+                    if id_ not in seen:
+                        seen.add(id_)
+                        new[id_] = line
+                        held += len(line)
+                    if held > 1 << 16 or len(rows) > 1 << 15:
+                        yield placed(rows, new)
+                        rows, new, held = [], {}, 0
+        if rows:
+            yield placed(rows, new)
         if len(seen) > SEEN:
             seen.clear()
 
 
-def similar_forest(texts: list[str], sides: list[int], similarity: float) -> np.ndarray:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of texts, each different one of a text once: ``line_id, line``."""
+    for batch in batches:
+        for text in batch.column(0):
+            lines = [x for x in dict.fromkeys(normalised(text.as_py())) if len(x) > SHINGLE]
+            if lines:
+                ids = [xxhash.xxh64_intdigest(x.encode()) - (1 << 63) for x in lines]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(lines, pa.string())], ["line_id", "line"])
+
+
+def similar_forest(texts: list[str], sides: list[int], similarity: float) -> list[int]:
     """Each line's smallest connected line, where lines are linked by their shingles' Jaccard similarity.
 
     Only pairs that are not yet connected are compared. ``sides`` names the block of each line:
     with two blocks, pairs within one are left to another unit.
     """
     sets = [{t[i:i + SHINGLE] for i in range(len(t) - SHINGLE + 1)} for t in texts]
-    sizes = np.array([len(s) for s in sets])
-    side = np.array(sides)
-    root, across = np.arange(len(texts)), side.min() != side.max()
+    root, across = list(range(len(texts))), len(set(sides)) > 1
     for i, own in enumerate(sets):
-        open_ = (root != root[i]) & (sizes >= similarity * len(own)) & (similarity * sizes <= len(own))
-        open_[:i] = False
-        if across:
-            open_ &= side != side[i]
-        linked = [j for j in np.flatnonzero(open_) if (both := len(own & sets[j])) >= similarity * (len(own) + sizes[j] - both)]
-        if linked:
-            root = smallest_members(len(root), np.full(len(linked), root[i]), root[linked])[root]
+        for j in [j for j in range(i + 1, len(texts)) if root[j] != root[i]]:
+            other = sets[j]
+            if root[j] == root[i] or across and sides[j] == sides[i] or min(len(own), len(other)) < similarity * max(len(own), len(other)):
+                continue
+            both = len(own & other)
+            if both >= similarity * (len(own) + len(other) - both):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
     return root
 
 
-def near_line_links(lines: DataFrame, similarity: float) -> DataFrame:
+def near_line_links(places: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that connect the ids of all similar lines that share a band.
 
-    ``lines`` has a long ``line_id`` and its normalised ``line``; repeats do not matter. Lines in a
-    bucket are compared in blocks of bounded size, and only enough links to connect them are
-    returned. Texts travel only for lines that share a bucket with another one.
+    ``places`` has ``line_id``, ``chars`` and ``bands``, and ``texts`` the texts that hold the lines;
+    repeats do not matter. Lines in a bucket are compared in blocks of bounded size, and only
+    enough links to connect them are returned. Only lines that share a bucket with another one travel as text.
     """
-    signed = lines.where(F.length("line") > SHINGLE).select("line_id", "line").mapInArrow(_sign, "line_id long, chars int, band long")
+    signed = places.select("line_id", "chars", F.explode("bands").alias("band"))
     # One sort by bucket drops lines that several tasks signed, and then those that meet no other.
     bucket = Window.partitionBy("band")
     once = signed.withColumn("before", F.lag("line_id").over(bucket.orderBy("line_id"))).where("before IS NULL OR before != line_id")
     members = stored(once.withColumn("n", F.count("*").over(bucket)).where("n > 1").select("line_id", "chars", "band"), "buckets")
-    # Similar lines mostly meet in several bands: buckets with the same lines are compared once.
-    sums = [F.sum(F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1 << 31))).alias(f"sum_{seed}") for seed in (1, 2)]
-    same = ["low", "high", "n", "sum_1", "sum_2"]
-    buckets = (members.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"), F.sum("chars").alias("total"), *sums)
-               .groupBy(*same, "total").agg(F.min("band").alias("band"))
-               .select("band", F.greatest(F.ceil(F.col("n") / BLOCK_LINES), F.ceil(F.col("total") / BLOCK_CHARS)).cast("int").alias("blocks")))
-    placed = stored(members.join(buckets, "band").select("line_id", "band", "blocks"), "placed-lines")
+    # Similar lines mostly meet in several bands: buckets with the same first line are compared as one.
+    buckets = members.groupBy("band").agg(F.min("line_id").alias("first"), F.greatest(F.ceil(F.count("*") / BLOCK_LINES), F.ceil(F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
+    placed = stored(members.join(buckets, "band").select("line_id", "first", "blocks").distinct(), "placed-lines")
     block = F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")
-    placed_twice = placed.select("line_id", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    unit = F.struct("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    placed_twice = placed.select("line_id", "first", "blocks", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    unit = F.struct("first", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     met = stored(placed.select("line_id").distinct(), "bucket-lines")
-    texts = lines.join(small_side(met), "line_id", "left_semi").dropDuplicates(["line_id"])
-    units = (placed_twice.select("line_id", "block", unit.alias("unit")).join(texts, "line_id")
+    lines = texts.mapInArrow(_texts, "line_id long, line string").join(small_side(met), "line_id", "left_semi").dropDuplicates(["line_id"])
+    units = (placed_twice.select("line_id", "block", unit.alias("unit")).join(lines, "line_id")
              .groupBy("unit").agg(F.collect_list(F.struct("line_id", "block", "line")).alias("members")).where(F.size("members") > 1))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            links = []
             for members in batch.column(0):
                 ids, blocks, texts = (c.to_pylist() for c in members.values.flatten())
-                root = similar_forest(texts, blocks, similarity)
-                ids = np.array(ids)
-                child = root != np.arange(len(ids))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[child]), pa.array(ids[root[child]])], ["a", "b"])
+                links += [(ids[i], ids[r]) for i, r in enumerate(similar_forest(texts, blocks, similarity)) if r != i]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return units.select("members").mapInArrow(verify, "a long, b long")
 
@@ -174,11 +204,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     text = F.col(f"`{text_col}`")
     same = F.xxhash64(text)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "pos")
-    lines = (docs.select(F.col(f"`{id_col}`").alias("doc_id"), same.alias("text_key"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
-             .withColumn("line", normalised(F.col("line"))).where("line != ''").withColumn("line_id", F.xxhash64("line")))
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), same.alias("text_key"), text.alias("text")).where("text != ''")
+    lines = stored(texts.mapInArrow(_places, "doc_id long, text_key long, pos int, line_id long, chars int, bands array<long>"), "line-places")
     distinct = stored(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
 
-    roots = connected_components(near_line_links(lines.select("line_id", "line"), similarity))
+    roots = connected_components(near_line_links(lines, texts.select("text"), similarity))
     groups = distinct.join(roots, distinct["line_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "line_id"))
     kept = groups.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     decided = groups.join(kept, "root").select("line_id", "kept")

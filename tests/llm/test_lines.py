@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from loglens.llm import lines
 from tests.llm.rows import ODD, documents, prose
 
@@ -82,7 +84,8 @@ def test_most_lines_at_the_limit_share_a_bucket():
                 best = "".join(b)
             if best:
                 pairs += 1
-                found += any((lines.band_keys([a], g) == lines.band_keys([best], g)).any() for g in lines.BANDINGS if g.shortest <= length < g.longest)
+                keys = lines.line_keys(np.arange(2), [a, best])
+                found += len(np.intersect1d(keys[0], keys[1])) > 0
     assert pairs > 600 and found >= 0.95 * pairs
 
 
