@@ -36,9 +36,9 @@ class Banding:
 
 #: Lines of one language share many short shingles but few long ones, so long lines are bucketed by long
 #: shingles. If two have a similarity of 0.8 over four characters, it is at least 0.64 over eight, and they
-#: share a bucket with a probability of 0.98. Short lines need short shingles, and so more minima to keep unrelated
+#: share a bucket with a probability of 0.96 at least. Short lines need short shingles, and so more minima to keep unrelated
 #: ones apart (0.997). The last kind catches lines that repeat one pattern, such as rulers, whatever their lengths.
-BANDINGS = (Banding(8, 14, 3, 40, 1 << 31), Banding(4, 19, 6, 0, 50), Banding(4, 1, 10, 0, 1 << 31, repeating=True))
+BANDINGS = (Banding(8, 11, 3, 40, 1 << 31), Banding(4, 19, 6, 0, 50), Banding(4, 1, 10, 0, 1 << 31, repeating=True))
 #: Lines of one bucket that are compared in one unit of work, and their characters.
 BLOCK_LINES, BLOCK_CHARS = 1024, 1 << 20
 

@@ -21,6 +21,8 @@ from loglens.llm.common import list_array, stored
 
 #: Bytes of text in a shard, and of all text for each range of keys whose suffixes are sorted together.
 SHARD, BIN = 1 << 21, 1 << 18
+#: Bytes of a shard that are hashed at once.
+SLICE = 1 << 17
 #: Bytes of text for each range of keys that is merged in one task.
 MERGE = 1 << 23
 #: Bytes hashed to choose a key, and strings of one key that stay in one piece of text.
@@ -58,23 +60,26 @@ class Shard:
         self.ids = np.array([NO_ID if i is None else i for i in row["ids"]], np.int64)
         self.lengths = np.array(row["lengths"], np.int64)
         self.data = np.frombuffer(row["data"], np.uint8)
-        n = len(self.data) - length + 1
-        if n <= 0:
-            self.keys, self.starts, self.sizes, self.doc = np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 3
-            return
-        keys = _string_keys(self.data, length)
         ends = np.cumsum(self.lengths)
-        doc = np.repeat(np.arange(len(ends)), self.lengths)[:n]
-        inside = np.arange(n) + length <= ends[doc]
+        cut = [self._pieces(first, min(first + SLICE, len(self.data) - length + 1), ends, length) for first in range(0, len(self.data) - length + 1, SLICE)]
+        cut = cut or [(np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 3)]
+        self.keys, self.starts, self.sizes, self.doc = map(np.concatenate, zip(*cut))
+
+    def _pieces(self, first: int, last: int, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """Keys, starts, sizes and documents of the pieces whose strings start from ``first`` up to ``last``."""
+        keys = _string_keys(self.data[first:last + length - 1], length)
+        n, docs = last - first, np.arange(np.searchsorted(ends, first, side="right"), np.searchsorted(ends, last - 1, side="right") + 1)
+        doc = np.repeat(docs, np.diff(np.minimum(ends[docs], last), prepend=first))
+        inside = np.arange(first + length, last + length) <= ends[doc]
         new = np.ones(n, bool)
         new[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
         bounds = np.flatnonzero(new | ~inside)
         starts, counts = bounds[inside[bounds]], np.diff(bounds, append=n)[inside[bounds]]
         parts = -(-counts // RUN)
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        self.starts = np.repeat(starts, parts) + nth * RUN
-        self.sizes = np.minimum(np.repeat(counts, parts) - nth * RUN, RUN) + length - 1
-        self.keys, self.doc = keys[self.starts], doc[self.starts]
+        starts = np.repeat(starts, parts) + nth * RUN
+        sizes = np.minimum(np.repeat(counts, parts) - nth * RUN, RUN) + length - 1
+        return keys[starts], first + starts, sizes, doc[starts]
 
     def shared(self, elsewhere: np.ndarray) -> np.ndarray:
         """Pieces whose key other shards hold, or several documents of this one."""

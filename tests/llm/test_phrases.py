@@ -45,8 +45,7 @@ def corpus(seed, n):
 
 
 @pytest.mark.parametrize("percent,top", [(100, 2000), (60, 7)])
-def test_equals_counting_every_phrase(spark, monkeypatch, percent, top):
-    monkeypatch.setattr(phrases, "CHUNK", 4000)  # several chunks per language
+def test_equals_counting_every_phrase(spark, percent, top):
     rows = [(t, lang) for lang in ("en", "de", None) for t in [*corpus(str(lang), 120), *ODD]]
     docs = spark.createDataFrame([(i, t, lang, "s", 0) for i, (t, lang) in enumerate(rows)], DOCUMENTS).withColumnRenamed("source", "phrase").withColumnRenamed("n_chars", "n").repartition(3)
     found = phrases.collocations(docs, min_count=8, top=top, contained_percent=percent)

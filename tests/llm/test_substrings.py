@@ -60,3 +60,14 @@ def test_suffix_array_and_common_prefixes():
 
 def test_empty_table(spark):
     assert substrings.drop_repeated_strings(documents(spark, [])).collect() == []
+
+
+def test_hashing_in_slices_changes_no_string(monkeypatch):
+    """Wherever a shard is cut, each string lies in one piece, under the same key."""
+    texts = [prose(i, 60).encode() for i in range(20)] + [b"", b"x" * 49, b"y" * 50, b"", b"ab" * 500]
+    row, found = {"ids": list(range(len(texts))), "lengths": list(map(len, texts)), "data": b"".join(texts)}, []
+    for size in (1 << 20, 97, 1):
+        monkeypatch.setattr(substrings, "SLICE", size)
+        shard = substrings.Shard(row, 50)
+        found.append(sorted((int(s) + i, int(k), int(d)) for k, s, n, d in zip(shard.keys, shard.starts, shard.sizes, shard.doc) for i in range(n - 49)))
+    assert len(found[0]) == sum(max(0, len(t) - 49) for t in texts) and found[0] == found[1] == found[2]
