@@ -31,14 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm.common import stored
+from loglens.llm.common import BLANK, stored
 
 #: Keys in one part of the index.
 PART_KEYS = 1 << 15
 #: Bytes of remembered words, and of ids that are read at once.
 REMEMBERED, READ = 1 << 27, 1 << 22
-#: What Unicode counts as white space; Python adds four control characters.
-BLANK = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 WORD = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("first", "<u8"), ("n", "<u8")])

@@ -12,10 +12,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import list_array
+from loglens.llm.common import BLANK, list_array
 
 #: How text is split before byte pairs are merged, as the rank files of byte-level vocabularies expect.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that the pattern's engine might not get through: it goes back over a run character by character.
+LONG_BLANKS = re.compile(f"[{BLANK}]{{1000,}}")
 RULES = ("first", "last", "largest")
 
 
@@ -30,10 +32,23 @@ def encoding(rank_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's token ids, with long runs of white space split off by hand.
+
+    The pattern makes one piece of such a run, but leaves its last character to a word that follows.
+    """
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoder.encode_ordinary(text[at:run.start()]) + encoder._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoder.encode_ordinary(text[at:])
+
+
 def token_spans(text: str, rank_file: str) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-end character of each token; a part of a character spans that character."""
     encoder, sizes = encoding(rank_file)
-    ends = np.cumsum(sizes[encoder.encode_ordinary(text)])
+    ends = np.cumsum(sizes[np.array(encode(encoder, text), np.int64)])
     starts = np.concatenate([[0], ends[:-1]])[:len(ends)]
     character = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80)
     return character[starts] - 1, character[ends - 1]
@@ -61,7 +76,7 @@ def section_tokens(docs: DataFrame, rank_file: str, fields: tuple[str, ...] = ("
     The fields are joined by line feeds and encoded once, so the counts of a document add up to
     the tokens of the whole. A section is a line with its line feed, numbered from 0 in its field.
     Null fields count as empty, and an empty field has one empty section. Rows with null or
-    repeated ids are counted like others.
+    repeated ids are counted like others. Texts of any length are encoded whole, long runs of white space included.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

@@ -52,3 +52,13 @@ def test_fields_share_one_encoding(spark, rank_file):
     assert tokens.section_tokens(docs.where(F.lit(False)), rank_file).collect() == []
     with pytest.raises(ValueError):
         tokens.section_tokens(docs, rank_file, rule="any")
+
+
+def test_long_blank_runs_keep_their_ids(spark, rank_file):
+    encoder, _ = tokens.encoding(rank_file)
+    for blank in (" ", "\n", "\t \r\n", "\xa0", chr(0x3000)):
+        for text in ("a{}b", "{}b", "a{}", "{}", "a {}, b{}7", "x\x1c{}\x1cy"):
+            text = text.replace("{}", blank * 1500)
+            assert tokens.encode(encoder, text) == encoder.encode_ordinary(text), repr(text[:9])
+    rows = tokens.section_tokens(documents(spark, [" " * 1_000_000 + "end", "\n" * 200_000]), rank_file)
+    assert rows.where("doc_id = 0").first().n_tokens == 1_000_000 and rows.where("doc_id = 1").count() == 200_001
