@@ -37,7 +37,9 @@ from loglens.llm.common import BLANK, stored
 PART_KEYS = 1 << 15
 #: Bytes of remembered words, and of ids that are read at once.
 REMEMBERED, READ = 1 << 27, 1 << 22
-WORD = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+STOP = ",.;:!?"
+#: A word with the white space before it, up to the stop that follows a letter or digit; or what else lies between white space.
+WORD = re.compile(f"[{BLANK}]*+[^{BLANK}{STOP}]++(?:(?<=[A-Za-z0-9])(?=[{STOP}])|[^{BLANK}]*+)|[{BLANK}]*+[^{BLANK}]++|[{BLANK}]++")
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("first", "<u8"), ("n", "<u8")])
 
@@ -45,8 +47,9 @@ SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("first", "<u8"), ("n
 class Encoder:
     """Encodes texts to the bytes of their ids, and each different word only once.
 
-    Byte-level tokenizers never join text across the start of white space, so there a text's ids
-    are those of its words, each with the white space before it. Others get whole texts.
+    Byte-level tokenizers never join text across the start of white space, or a letter or digit with a
+    stop after it, so there a text's ids are those of its words, each with the white space before it.
+    Others get whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -55,7 +58,7 @@ class Encoder:
             spec = json.load(f)
         splits = spec.get("pre_tokenizer") or {}
         self.by_word = (splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space") and not spec.get("normalizer")
-                        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(f"[{BLANK}]", t["content"]) for t in spec.get("added_tokens") or []))
+                        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(f"[{BLANK}{STOP}]", t["content"]) for t in spec.get("added_tokens") or []))
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

@@ -25,12 +25,12 @@ def plain_ids(tokenizer, text):
 
 def test_encoding_by_word_equals_whole_texts(vocabulary):
     rng = random.Random(3)
-    parts = ["a", "B's", "'ll", "\xe9", "!", "7", "<|endoftext|>", " ", "  ", "\n", "\r\n", "\x00"]
+    parts = ["a", "B's", "'ll", "\xe9", "!", "7", "<|endoftext|>", " ", "  ", "\n", "\r\n", "\x00", ",", ".", "?!", "9.5"]
     parts += map(chr, [9, 11, 12, 28, 31, 0x85, 0xa0, 0x1680, 0x180e, 0x2003, 0x200b, 0x2028, 0x202f, 0x205f, 0x3000, 0xfeff, 0x6c49, 0x1f642])
     own = token_files.Encoder(vocabulary)
     assert own.by_word
     whole = Tokenizer.from_file(vocabulary)
-    for _ in range(3000):
+    for _ in range(10_000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
         assert np.frombuffer(own.encode(text), "<u2").tolist() == plain_ids(whole, text), repr(text)
 
