@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -278,7 +279,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_
         starts, out, at = np.cumsum(counts) - counts, [], 0
         for own in sizes:
             mine = index[at:at + len(own)]
-            out.append(least[ranges(starts[mine], counts[mine])].tobytes())
+            out.append(zstandard.compress(least[ranges(starts[mine], counts[mine])].tobytes(), 1))  # neighbours mostly share an owner
             at += len(own)
         return pa.table({"bin": table["bin"], "shard": table["shard"], "least": pa.array(out, blob)})
 
@@ -302,7 +303,7 @@ def _without_repeats(row: dict, filed: Filed, length: int) -> pa.RecordBatch:
     shard = filed.shard
     covered = np.zeros(len(shard.data) + 1, np.int32)
     if filed.texts:
-        least = np.frombuffer(b"".join(x["least"] for x in row["owners"]), np.int64)
+        least = np.frombuffer(b"".join(zstandard.decompress(x["least"]) for x in row["owners"]), np.int64)
         counts = filed.sizes - length + 1
         starts, own = np.cumsum(counts) - counts, counts[filed.index]
         smaller = least[ranges(starts[filed.index], own)] < np.repeat(shard.ids[shard.doc[filed.pieces]], own)
