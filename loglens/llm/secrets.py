@@ -8,6 +8,7 @@ searched with the expression itself.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as ops
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 #: Spellings of a part of an expression that are listed before the part is given up as too varied.
 SPELLINGS = 64
+#: Matches whose places are summed in one go.
+BLOCK = 128
+SPANS = "array<struct<start:int,rank:int,end:int,chars:int>>"
 
 
 @dataclass(frozen=True)
@@ -126,6 +130,11 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str = "doc_id",
     return held.select("posted_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Leftmost non-overlapping matches as structs of start, rank and end, in characters from 0."""
     pattern = F.lit(rule.pattern)
@@ -133,8 +142,17 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     gaps = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(matches))
     parts = F.zip_with(gaps, F.zip_with(matches, groups, lambda m, g: F.struct(F.length(m).alias("match"), F.length(g).alias("group"))),
                        lambda gap, m: F.struct(F.length(gap).alias("gap"), m["match"].alias("match"), m["group"].alias("group")))
-    span = "struct<start:int,rank:int,end:int,chars:int>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
+
+    def placed(parts: Column) -> Column:
+        """Spans of all parts. Places are summed block by block, as one long running list would be copied for each match."""
+        blocks = F.transform(F.sequence(F.lit(0), (F.size(parts) / BLOCK).cast("int")), lambda b: F.slice(parts, b * BLOCK + 1, F.lit(BLOCK)))
+        return _with(blocks, lambda held: _with(
+            F.transform(held, lambda block: F.aggregate(block, F.lit(0), lambda s, p: s + p["gap"] + p["match"])),
+            lambda sizes: F.flatten(F.transform(held, lambda block, i: within(block, F.aggregate(F.slice(sizes, F.lit(1), i), F.lit(0), lambda s, n: s + n))))))
+
+    def within(block: Column, first: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast(SPANS).alias("found"))
+        return F.aggregate(block, start, step, lambda s: s["found"])
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + part["gap"]
@@ -142,7 +160,7 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         new = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["group"].alias("chars"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(new)).alias("found"))
 
-    return F.filter(F.aggregate(parts, start, step, lambda s: s["found"]), lambda s: s["chars"] >= rule.min_chars)
+    return F.filter(_with(parts, placed), lambda s: s["chars"] >= rule.min_chars)
 
 
 def find_secrets(docs: DataFrame, more_rules: tuple[Rule, ...] = MORE_RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,12 +169,13 @@ def find_secrets(docs: DataFrame, more_rules: tuple[Rule, ...] = MORE_RULES, id_
     ``spans`` lists ``kind:start:end`` by start, then by the order of the rules, joined by commas;
     characters count from 0 and the end is exclusive. ``base_sha256`` is the hash of the same list
     of the base kinds alone. Null texts count as empty, whose lists are empty. Null and repeated
-    ids are carried through, and other columns are ignored.
+    ids are carried through, and other columns are ignored. Very long texts are searched whole, in
+    time that grows about as their length and number of matches.
     """
     rules = BASE_RULES + tuple(more_rules)
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     found = rows.join(candidates(rows, rules), F.col("doc_id").eqNullSafe(F.col("posted_id")), "left")
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,chars:int>>")
+    none = F.array().cast(SPANS)
     by_rule = []
     for rank, rule in enumerate(rules):
         searched = F.array_contains("kinds", rule.kind) if trigram_query(rule.pattern) else F.lit(True)

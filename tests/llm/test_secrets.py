@@ -33,6 +33,13 @@ def test_matches_plain_search(spark):
         assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
 
 
+def test_text_with_very_many_matches(spark):
+    text = "token=abcdefgh12 é\n" * 100_000 + "secret: short"  # made up for this test
+    row = secrets.find_secrets(documents(spark, [text]), more_rules=()).first()
+    assert row.n_assign == 100_000
+    assert row.spans == ",".join(s for _, s in plain_spans(text))
+
+
 def test_more_rules_add_spans(spark):
     text = "token=abcdefghij -----BEGIN RSA PRIVATE KEY-----"  # made up for this test
     row = secrets.find_secrets(documents(spark, [text, None], ids=[None, 3])).where("doc_id is null").first()
