@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import list_array, text_blocks
+from loglens.llm.common import list_array, small_side, stored, text_blocks
 
 #: Hash buckets for three-byte sequences; the text model holds one number per bucket and language.
 BUCKETS = 1 << 15
@@ -156,6 +156,7 @@ def identify(docs: DataFrame, declared: Column, host: Column, suffix: Column | N
     with those of all documents, each with the weight of ``prior_weight`` documents.
 
     A declared language code is a candidate for its document even if no other text has it.
+    Texts stay where they are unless the priors of all hosts exceed a million numbers.
     Without a usable declaration, suffix or host, that evidence is neutral. Null and empty texts
     are decided by the other evidence. If nothing is declared anywhere, all is ``und``.
     """
@@ -168,7 +169,7 @@ def identify(docs: DataFrame, declared: Column, host: Column, suffix: Column | N
 
     best = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
     counts = scored.select("host", "suffix", best.alias("k")).groupBy("host", "suffix", "k").agg(F.count("*").alias("n"))
-    priors = _smoothed_priors(counts, len(languages) + 1, prior_weight)
+    priors = small_side(stored(_smoothed_priors(counts, len(languages) + 1, prior_weight), "priors"), values=F.size("prior"))
     agrees = F.transform(names, lambda x: F.when(x == F.col("declared"), F.log(F.lit(declared_odds))).otherwise(0.0))
     logs = F.zip_with(F.zip_with("evidence", agrees, lambda x, y: x + y), "prior", lambda x, y: x + y)
     top = F.array_max("posterior")

@@ -48,6 +48,13 @@ def test_small_languages_next_to_a_large_one(spark, labelled, monkeypatch):
     assert found == {**{3000 + i: "cy" for i in range(40)}, 3100: "is", 3200: "cy", 3201: "en"}
 
 
+def test_texts_are_not_shuffled(spark, labelled):
+    found = language.identify(frame(spark, labelled), F.col("lang"), F.col("source"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = documents(spark, ODD).withColumnRenamed("source", "host").withColumnRenamed("n_chars", "evidence")
     found = language.identify(docs, F.col("lang"), F.col("host"))
