@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loglens.llm.common import list_array, stored
 
 #: Bytes of text in a shard, and of all text for each range of keys whose suffixes are sorted together.
-SHARD, BIN = 1 << 21, 1 << 18
+SHARD, BIN = 1 << 20, 1 << 18
 #: Bytes of a shard that are hashed at once.
 SLICE = 1 << 17
 #: Bytes of text for each range of keys that is merged in one task.
@@ -33,12 +33,12 @@ NO_ID = np.iinfo(np.int64).max
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather documents into shards: ids, text lengths and the joined bytes."""
+    """Gather documents into shards: ids, text lengths and the joined bytes, compressed."""
     first, n = TaskContext.get().partitionId() << 32, 0
     ids, texts, held = [], [], 0
 
     def shard() -> pa.RecordBatch:
-        row = [[first + n], [ids], [[len(t) for t in texts]], [b"".join(texts)]]
+        row = [[first + n], [ids], [[len(t) for t in texts]], [zstandard.compress(b"".join(texts), 1)]]
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()))], ["shard", "ids", "lengths", "data"])
 
     for batch in batches:
@@ -217,9 +217,11 @@ def _bits(total: int, size: int) -> int:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Shards one by one, their bytes decompressed."""
     for batch in batches:
         for i in range(batch.num_rows):
-            yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+            row = {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+            yield row | {"data": zstandard.decompress(row["data"])}
 
 
 def _table(rows: list[tuple], schema: dict) -> pa.RecordBatch:
@@ -239,7 +241,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_
         raise ValueError(f"length must be at least {GRAM + 8}")
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     shards = stored(rows.mapInArrow(_pack, "shard long, ids array<long>, lengths array<long>, data binary"), "shards")
-    total = shards.agg(F.sum(F.octet_length("data").cast("long"))).first()[0] or 0
+    total = shards.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n))).first()[0] or 0
     merge_bits, bin_bits = _bits(total, MERGE), _bits(total, BIN)
     long_, blob = pa.int64(), pa.binary()
 
