@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loglens import config
 from loglens.functions.times import minute_of
 from loglens.operators import anomalies as an
-from loglens.operators import analysis, detectors, evidence, incidents, ingest, metrics, notices, prompts, releases, traces
+from loglens.operators import analysis, detectors, evidence, incidents, ingest, metrics, notices, prompts, releases, silences, traces
 from loglens.operators.detectors import is_error
 from loglens.sources import tables
 
@@ -638,6 +638,13 @@ def similar_past_incidents(spark: SparkSession, d: str) -> DataFrame:
     return similar.similar_past_incidents(_current(spark, d), _logs(spark, d))
 
 
+def service_silences(spark: SparkSession, d: str) -> DataFrame:
+    """Silences of every service up to the latest stored row."""
+    logs = _logs(spark, d)
+    last = logs.agg(F.unix_micros(F.max("ts"))).first()[0]
+    return silences.service_silences(logs, _from_micros(last or 0))
+
+
 def ingest_delay(spark: SparkSession, d: str) -> DataFrame:
     return metrics.ingest_delay(ingest.judge_messages(_push_requests(spark, d)))
 
