@@ -70,6 +70,13 @@ def test_finds_short_items_and_scripts_without_blanks(spark):
     assert [found[i] for i in range(len(texts))] == [[0], [0], [1], [2], [3], [4], [5], [], [], [], [4], []]
 
 
+def test_the_search_starts_at_the_pair_that_is_rarest_in_all_documents(spark):
+    items = decontaminate.Items([(0, decontaminate.word_list("one two three four five"))], 1.0)
+    texts = ["one two three four five"] * 19 + ["one two three four"]
+    decontaminate._count_documents(documents(spark, texts).select("text"), items)
+    assert items.position.tolist() == [3]
+
+
 def test_a_passage_in_most_documents_is_still_found(spark):
     item = prose(1, 30)
     docs = documents(spark, [prose(10 + i, 50) + " " + item for i in range(60)] + [prose(5, 50)])
