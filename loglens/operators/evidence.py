@@ -1,27 +1,33 @@
-"""Evidence for incidents: the logs in each incident's window, top error groups and latency.
+"""Evidence for incidents: top error groups and latency of the service in each incident's window.
 
-The window match is a range join (same service, ``start_ts <= ts <= end_ts``). Each
-incident is spread over the minutes its window touches, and the join key is
-(service, minute): a log row meets only the incidents of its own service that overlap
-its minute, and a hot service's rows are split over many join keys instead of one.
+Logs are counted once per slice of time, not once per incident. Each service's time is cut at
+whole minutes and where a window begins or ends, and the counts are summed up over hours and
+days. A window takes its whole days, the whole hours around them and the slices of the minutes
+around those, so what it reads does not grow with the rows in it, however long it lasts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens import config
 from loglens.functions.signature import error_signature
-from loglens.functions.times import minute_index
+from loglens.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, minute_index
 from loglens.operators.detectors import is_error
 
+#: Lengths of time over which counts are summed up, ascending.
+UNITS = (MICROS_PER_MINUTE, MICROS_PER_HOUR, MICROS_PER_DAY)
+
 TOP_ERROR_TYPE = "array<struct<message:string,error_signature:string,status_code:bigint,request_path:string,count:bigint>>"
 
 
 def incident_logs(incidents: DataFrame, logs: DataFrame, include_last_minute: bool = False) -> DataFrame:
     """Pairs (incident id, log row) for rows of the incident's service in its window.
 
+    The join key is (service, minute), with each window spread over its minutes. Pairs grow with the
+    rows times the incidents; figures per incident are cheaper from ``over_windows``.
+
     The incidents' overall span is computed first (one small aggregate) and applied to
     the log scan, so only the days and row groups that some incident covers are read.
 
@@ -49,61 +55,118 @@ def incident_logs(incidents: DataFrame, logs: DataFrame, include_last_minute: bo
     return joined.filter(inside).drop("_svc", "_minute", "_imin", "_end")
 
 
-def top_errors(pairs: DataFrame, k: int = 10) -> DataFrame:
+def _floor(us: Column, unit: int | Column) -> Column:
+    return us - F.pmod(us, F.lit(unit) if isinstance(unit, int) else unit)
+
+
+def incident_windows(incidents: DataFrame, include_last_minute: bool = False) -> DataFrame:
+    """``id``, ``service`` and the window from ``lo`` to before ``hi``, in microseconds; empty windows are left out."""
+    end = F.unix_micros("end_ts") + F.lit(MICROS_PER_MINUTE if include_last_minute else 1)
+    return incidents.select("id", "service", F.unix_micros("start_ts").alias("lo"), end.alias("hi")).where("lo < hi")
+
+
+def in_slices(windows: DataFrame, logs: DataFrame) -> DataFrame:
+    """``logs`` in the windows' overall span, with ``at``, the start of the slice of time that holds the row."""
+    span = windows.agg(F.min("lo").alias("lo"), (F.max("hi") - 1).alias("last")).first()
+    if span["lo"] is None:
+        logs = logs.where(F.lit(False))
+    else:
+        logs = logs.filter((F.col("ts") >= F.timestamp_micros(F.lit(span["lo"]))) & (F.col("ts") <= F.timestamp_micros(F.lit(span["last"]))))
+    cuts = (windows.select("service", F.explode(F.array("lo", "hi")).alias("cut")).withColumn("minute", _floor(F.col("cut"), MICROS_PER_MINUTE))
+                   .where("cut != minute").groupBy("service", "minute").agg(F.collect_set("cut").alias("cuts")))
+    us = F.unix_micros("ts")
+    keyed = logs.withColumn("minute", _floor(us, MICROS_PER_MINUTE)).join(cuts, ["service", "minute"], "left")
+    return keyed.withColumn("at", F.coalesce(F.array_max(F.filter("cuts", lambda c: c <= us)), "minute")).drop("minute", "cuts")
+
+
+def by_unit(slices: DataFrame) -> DataFrame:
+    """Each row of a slice three times: in its slice of a minute, its hour and its day (``unit``, ``start``, ``at``)."""
+    units = slices.withColumn("unit", F.explode(F.array(*map(F.lit, UNITS)))).withColumn("start", _floor(F.col("at"), F.col("unit")))
+    return units.withColumn("at", F.when(F.col("unit") == UNITS[0], F.col("at")).otherwise(F.col("start")))
+
+
+def over_windows(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows of ``counts``, made by ``by_unit``, that make up each window, with its ``id``."""
+    def starts(first: Column, end: Column, unit: int) -> Column:
+        found = F.when(first < end, F.sequence(first, end - unit, F.lit(unit))).otherwise(F.array().cast("array<long>"))
+        return F.transform(found, lambda s: F.struct(F.lit(unit).alias("unit"), s.alias("start")))
+
+    lo, hi, parts, inner = F.col("lo"), F.col("hi"), [], None
+    for unit in reversed(UNITS):
+        least = unit == UNITS[0]  # the first and last minute may lie partly in the window
+        first, end = (_floor(lo, unit), _floor(hi + (unit - 1), unit)) if least else (_floor(lo + (unit - 1), unit), _floor(hi, unit))
+        parts += [starts(first, end, unit)] if inner is None else [starts(first, F.coalesce(inner[0], end), unit), starts(F.coalesce(inner[1], end), end, unit)]
+        inner = F.when(first < end, first), F.when(first < end, end)
+    pieces = windows.select("id", "service", "lo", "hi", F.inline(F.concat(*parts)))
+    return pieces.join(counts, ["service", "unit", "start"]).where("at >= lo AND at < hi").drop("lo", "hi", "unit", "start", "at")
+
+
+def top_errors(incidents: DataFrame, logs: DataFrame, k: int = 10, include_last_minute: bool = False) -> DataFrame:
     """The ``k`` largest error groups per incident, grouped on the raw message.
 
     Groups are (message, signature, status_code, request_path); null values form their own
     groups. Ranked by count descending, then the four keys ascending with nulls last.
+
+    A group is left out of a slice, hour or day where ``k`` others come before it even if all its
+    rows of the whole time counted: in no window around that time can it be among the first ``k``.
+    """
+    windows, keys = incident_windows(incidents, include_last_minute), ["message", "status_code", "request_path"]
+
+    def place(count: str) -> Column:
+        return F.struct((-F.col(count)).alias("n"), "message", F.col("status_code").isNull().alias("no_status"), "status_code",
+                        F.col("request_path").isNull().alias("no_path"), "request_path")
+
+    slices = in_slices(windows, logs.filter(is_error()).select("service", "ts", *keys)).groupBy("service", "at", *keys).agg(F.count("*").alias("n"))
+    slices = slices.withColumn("total", F.sum("n").over(Window.partitionBy("service", *keys)))
+    counts = by_unit(slices).groupBy("service", "unit", "start", "at", *keys).agg(F.sum("n").alias("n"), F.first("total").alias("total"))
+    part = Window.partitionBy("service", "unit", "start", "at").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = counts.withColumn("place", place("n")).withColumn("kth", F.nth_value("place", k).over(part))
+    counts = counts.where(F.col("kth").isNull() | (place("total") <= F.col("kth"))).drop("place", "kth", "total")
+
+    groups = over_windows(windows, counts).groupBy("id", *keys).agg(F.sum("n").alias("count"))
+    w = Window.partitionBy("id").orderBy(F.desc("count"), F.asc_nulls_last("message"), F.asc_nulls_last("status_code"), F.asc_nulls_last("request_path"))
+    best = groups.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return best.select("id", "rank", "message", error_signature(F.col("message")).alias("error_signature"), "status_code", "request_path", "count")
+
+
+def _thinned(counts: DataFrame) -> DataFrame:
+    """Latency counts of which each slice, hour or day keeps at most ``APPROX_ACCURACY`` observed values.
+
+    The rows below a kept value stay exact, so ranks in a sum of slices are off by less than one in ``APPROX_ACCURACY``.
     """
-    groups = (pairs.filter(is_error())
-                   .groupBy("id", "message", "status_code", "request_path")
-                   .agg(F.count(F.lit(1)).alias("count"))
-                   .withColumn("error_signature", error_signature(F.col("message"))))
-    w = Window.partitionBy("id").orderBy(
-        F.desc("count"), F.asc_nulls_last("message"), F.asc_nulls_last("error_signature"),
-        F.asc_nulls_last("status_code"), F.asc_nulls_last("request_path"))
-    return (groups.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                  .select("id", "rank", "message", "error_signature", "status_code", "request_path", "count"))
-
-
-def _percentiles(exact: bool):
-    if exact:
-        return [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY latency_ms)").cast("long").alias(n)
-                for q, n in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99"))]
-    qs = F.percentile_approx(F.col("latency_ms"), [0.5, 0.95, 0.99], config.APPROX_ACCURACY)
-    return [qs.alias("_qs")]
-
-
-def incident_latency(incidents: DataFrame, pairs: DataFrame, exact: bool = True) -> DataFrame:
+    part = ["service", "unit", "start", "at"]
+    upto = F.sum("n").over(Window.partitionBy(*part).orderBy("latency_ms"))
+    step = F.ceil(upto * config.APPROX_ACCURACY / F.sum("n").over(Window.partitionBy(*part)))
+    return counts.withColumn("step", step).groupBy(*part, "step").agg(F.max("latency_ms").alias("latency_ms"), F.sum("n").alias("n"), F.sum("ms").alias("ms")).drop("step")
+
+
+def incident_latency(incidents: DataFrame, logs: DataFrame, exact: bool = True, include_last_minute: bool = False) -> DataFrame:
     """Mean and p50/p95/p99 latency per incident; no latencies gives 0.0, 0, 0, 0."""
-    rows = pairs.filter(F.col("latency_ms").isNotNull())
-    stats = rows.groupBy("id").agg(F.avg(F.col("latency_ms").cast("double")).alias("avg_latency"),
-                                   *_percentiles(exact))
-    if not exact:
-        stats = stats.select("id", "avg_latency", *[F.col("_qs")[i].cast("long").alias(n)
-                                                    for i, n in enumerate(("p50", "p95", "p99"))])
+    windows = incident_windows(incidents, include_last_minute)
+    rows = in_slices(windows, logs.filter(F.col("latency_ms").isNotNull()).select("service", "ts", "latency_ms"))
+    slices = rows.groupBy("service", "at", "latency_ms").agg(F.count("*").alias("n"))
+    counts = by_unit(slices).groupBy("service", "unit", "start", "at", "latency_ms").agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("ms", F.col("latency_ms").cast("double") * F.col("n"))
+    values = over_windows(windows, counts if exact else _thinned(counts)).groupBy("id", "latency_ms").agg(F.sum("n").alias("n"), F.sum("ms").alias("ms"))
+    ranked = values.withColumns({"upto": F.sum("n").over(Window.partitionBy("id").orderBy("latency_ms")), "total": F.sum("n").over(Window.partitionBy("id"))})
+    stats = ranked.groupBy("id").agg((F.sum("ms") / F.sum("n")).alias("avg_latency"), *[
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * q, F.col("latency_ms"))).alias(f"p{q}") for q in (50, 95, 99)])
     zero = F.lit(0).cast("long")
-    return (incidents.select("id").join(stats, "id", "left").select(
-        "id",
-        F.coalesce(F.col("avg_latency"), F.lit(0.0)).alias("avg_latency"),
-        F.coalesce(F.col("p50"), zero).alias("p50"),
-        F.coalesce(F.col("p95"), zero).alias("p95"),
-        F.coalesce(F.col("p99"), zero).alias("p99"),
-    ))
+    return incidents.select("id").join(stats, "id", "left").select(
+        "id", F.coalesce("avg_latency", F.lit(0.0)).alias("avg_latency"), *[F.coalesce(c, zero).alias(c) for c in ("p50", "p95", "p99")])
 
 
 def collect_evidence(incidents: DataFrame, logs: DataFrame, k: int = 10, exact: bool = False,
                      include_last_minute: bool = False) -> DataFrame:
     """One row per incident: its top error groups in rank order and its latency figures."""
-    pairs = incident_logs(incidents, logs, include_last_minute)
-    tops = top_errors(pairs, k)
+    tops = top_errors(incidents, logs, k, include_last_minute)
     nested = tops.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
         "rank", "message", "error_signature", "status_code", "request_path", "count"))).alias("_tops"))
     nested = nested.select("id", F.transform("_tops", lambda e: F.struct(
         e["message"].alias("message"), e["error_signature"].alias("error_signature"),
         e["status_code"].alias("status_code"), e["request_path"].alias("request_path"),
         e["count"].alias("count"))).alias("top_errors"))
-    latency = incident_latency(incidents, pairs, exact)
+    latency = incident_latency(incidents, logs, exact, include_last_minute)
     base = incidents.select("id", "service", "start_ts", "end_ts")
     return (base.join(nested, "id", "left").join(latency, "id", "left").select(
         "id", "service", "start_ts", "end_ts",

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from loglens.functions.signature import error_signature
 from loglens.operators.detectors import is_error
-from loglens.operators.evidence import incident_logs
+from loglens.operators.evidence import by_unit, in_slices, incident_windows, over_windows
 
 
 def incident_signatures(incidents: DataFrame, logs: DataFrame) -> DataFrame:
     """Each incident with errors in its window: ``id`` and the sorted distinct ``signatures`` of these errors."""
-    messages = incident_logs(incidents, logs.filter(is_error()).select("service", "ts", "message")).select("id", "message").distinct()
-    return messages.groupBy("id").agg(F.sort_array(F.collect_set(error_signature(F.col("message")))).alias("signatures")).where(F.size("signatures") > 0)
+    windows = incident_windows(incidents)
+    messages = in_slices(windows, logs.filter(is_error()).select("service", "ts", "message")).select("service", "at", "message").distinct()
+    signed = by_unit(messages.select("service", "at", error_signature(F.col("message")).alias("signature")).distinct()).distinct()
+    return over_windows(windows, signed).groupBy("id").agg(F.sort_array(F.collect_set("signature")).alias("signatures")).where(F.size("signatures") > 0)
 
 
 def similar_classes(classes: DataFrame) -> DataFrame:

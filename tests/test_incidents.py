@@ -1,4 +1,7 @@
 import datetime as dt
+import math
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -49,6 +52,35 @@ def test_evidence_window_edges_and_empty_incidents(spark):
     assert len([r for r in wider if r.id == "a"][0].top_errors) == 3
 
 
+def test_evidence_of_long_and_ragged_windows_matches_the_rows_in_them(spark):
+    rng = random.Random(5)
+    rows = [log(at(rng.uniform(0, 5000)), service=rng.choice("st"), severity=rng.choice(["ERROR", "INFO"]), latency_ms=rng.choice([None, *range(60)]),
+                message=rng.choice(["common", f"once {i}", f"kind {rng.randrange(40)}"]), status_code=rng.choice([None, 500]), request_path=rng.choice([None, "/a"])) for i in range(3000)]
+    ends = [sorted((at(rng.uniform(0, 5000)), at(rng.uniform(0, 5000)))) for _ in range(12)] + [[rows[0][0], rows[0][0]], [at(4320), at(1440)], [at(5), at(9)]]
+    store = incident_rows(spark, [(str(i), rng.choice("st"), *x) for i, x in enumerate(ends)])
+    found = {r.id: r for r in evidence.collect_evidence(store, logs_df(spark, rows), k=3, exact=True).collect()}
+    close = {r.id: r for r in evidence.incident_latency(store, logs_df(spark, rows), exact=False).collect()}
+    assert len(found) == len(ends)
+    for r in store.collect():
+        held = [x for x in map(lambda x: dict(zip(schemas.LOG_COLUMNS, x)), rows) if x["service"] == r.service and r.start_ts <= x["ts"].replace(tzinfo=r.start_ts.tzinfo) <= r.end_ts]
+        groups = Counter((x["message"], x["status_code"], x["request_path"]) for x in held if x["severity"] == "ERROR")
+        best = sorted(groups.items(), key=lambda g: (-g[1], g[0][0], g[0][1] is None, g[0][2] is None))[:3]
+        assert [((e.message, e.status_code, e.request_path), e["count"]) for e in found[r.id].top_errors] == best
+        values = sorted(x["latency_ms"] for x in held if x["latency_ms"] is not None)
+        exact = [values[math.ceil(len(values) * q / 100) - 1] for q in (50, 95, 99)] if values else [0, 0, 0]
+        assert list(found[r.id].latency)[1:] == exact == [close[r.id].p50, close[r.id].p95, close[r.id].p99]
+        assert abs(found[r.id].latency.avg_latency - sum(values) / max(len(values), 1)) < 1e-9
+
+
+def test_a_long_window_reads_one_count_per_day_not_one_per_row(spark):
+    start, end = at(4 * 1440 + 720), at(720)
+    rows = [log(start + dt.timedelta(minutes=i), service="s", severity="ERROR", message="down") for i in range(4 * 1440)]
+    windows = evidence.incident_windows(incident_rows(spark, [("a", "s", start, end)]))
+    slices = evidence.in_slices(windows, logs_df(spark, rows)).groupBy("service", "at").agg(F.count("*").alias("n"))
+    counts = evidence.by_unit(slices).groupBy("service", "unit", "start", "at").agg(F.sum("n").alias("n"))
+    assert [r.n for r in evidence.over_windows(windows, counts).collect()] == [1440] * 4
+
+
 def test_top_ten_groups_and_five_line_digest(spark):
     start, end = at(30), at(1)
     rows = []
