@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens import config
@@ -140,6 +140,32 @@ def _exact_p95(hist: DataFrame, keys: list[str], first_of: str | None = None) ->
     return ranked.filter(F.col("cum") * 100 >= F.col("n") * 95).groupBy(*keys).agg(*aggs)
 
 
+#: Latencies at which the rows of a baseline are counted first, in steps of a quarter.
+LADDER = [0, *sorted({int(1.25 ** i) for i in range(70)})]
+
+
+def _can_fire(recent: DataFrame, hist: DataFrame, r: int, b: int, multiplier) -> DataFrame:
+    """The ``recent`` ticks whose baseline may be low enough for a regression.
+
+    A tick fires only if 95% of its baseline values are at most its own percentile over the
+    multiplier. Each minute counts its values up to each step of ``LADDER``, running sums give
+    these counts for every baseline, and the next step above that limit decides.
+    """
+    steps = [f"s{i}" for i in range(len(LADDER))]
+    minutes = hist.groupBy("service", "idx").agg(F.sum("c").alias("all"), *[F.sum(F.when(F.col("v") <= x, F.col("c")).otherwise(0)).alias(s) for s, x in zip(steps, LADDER)])
+    rows = minutes.unionByName(recent.select("service", F.col("tick").alias("idx"), *[c for c in recent.columns if c != "service"]), allowMissingColumns=True)
+    order = Window.partitionBy("service").orderBy("idx")
+
+    def upto(minutes_before: int) -> list[Column]:
+        frame = order.rangeBetween(Window.unboundedPreceding, -minutes_before)
+        return [F.coalesce(F.sum(s).over(frame), F.lit(0)) for s in (*steps, "all")]
+
+    base = F.array(*[near - far for near, far in zip(upto(r + 1), upto(b + 1))])
+    step = F.size(F.filter(F.array(*map(F.lit, LADDER)), lambda x: x * multiplier < F.col("p95")))
+    return (rows.withColumn("base", base).where("tick IS NOT NULL").where(F.col("base")[step] * 100 >= F.col("base")[len(LADDER)] * 95)
+                .select(*recent.columns))
+
+
 def backfill_latency_regressions(logs: DataFrame, start: dt.datetime, end: dt.datetime,
                                  recent=config.RECENT, lookback=config.LOOKBACK,
                                  thresholds: config.LatencyThresholds = config.LATENCY_DEFAULT) -> DataFrame:
@@ -155,6 +181,7 @@ def backfill_latency_regressions(logs: DataFrame, start: dt.datetime, end: dt.da
     recent_hist = recent_hist.filter((F.col("tick") >= lo) & (F.col("tick") <= hi))
     recent = (_exact_p95(recent_hist, ["service", "tick"], first_of="idx")
               .filter(F.col("n") >= thresholds.min_requests))
+    recent = _can_fire(recent, hist, r, b, thresholds.multiplier)
     # Baseline only for ticks that can fire: spread each candidate tick over its baseline
     # minutes and join the minute histograms, instead of copying every histogram row.
     wanted = recent.select("service", "tick")

@@ -64,3 +64,11 @@ def test_backfill_keeps_earliest_tick_per_id(spark):
     first = found.groupBy("service", "window_start").agg(F.min("tick").alias("t")).collect()
     created = {(r.service, r.start_ts): r.created_at for r in recs.filter("anomaly_type = 'ERROR_SPIKE'").collect()}
     assert {(r.service, r.window_start): r.t for r in first} == created
+
+
+def test_only_ticks_with_a_low_enough_baseline_get_exact_percentiles(spark):
+    hist = spark.createDataFrame([("a", i, 100, 5) for i in range(60)], "service string, idx long, v long, c long")
+    recent = spark.createDataFrame([("a", 60, 150, 10, 55), ("a", 61, 200, 10, 56), ("b", 60, 5, 10, 55), ("a", 500, 150, 10, 495)],
+                                   "service string, tick long, p95 long, n long, first_idx long")
+    kept = backfill._can_fire(recent, hist, 5, 60, 2)
+    assert sorted(tuple(r) for r in kept.collect()) == [("a", 61, 200, 10, 56), ("a", 500, 150, 10, 495), ("b", 60, 5, 10, 55)]
