@@ -3,7 +3,8 @@
 Logs are counted once per slice of time, not once per incident. Each service's time is cut at
 whole minutes and where a window begins or ends, and the counts are summed up over hours and
 days. A window takes its whole days, the whole hours around them and the slices of the minutes
-around those, so what it reads does not grow with the rows in it, however long it lasts.
+around those, so what it reads does not grow with the rows in it, however long it lasts. Minutes,
+hours and days that no window takes are left out before logs are shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from loglens.operators.detectors import is_error
 
 #: Lengths of time over which counts are summed up, ascending.
 UNITS = (MICROS_PER_MINUTE, MICROS_PER_HOUR, MICROS_PER_DAY)
+#: Most rows about windows that travel to the logs; with more, both sides are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 TOP_ERROR_TYPE = "array<struct<message:string,error_signature:string,status_code:bigint,request_path:string,count:bigint>>"
 
@@ -67,26 +70,21 @@ def incident_windows(incidents: DataFrame, include_last_minute: bool = False) ->
 
 def in_slices(windows: DataFrame, logs: DataFrame) -> DataFrame:
     """``logs`` in the windows' overall span, with ``at``, the start of the slice of time that holds the row."""
-    span = windows.agg(F.min("lo").alias("lo"), (F.max("hi") - 1).alias("last")).first()
+    span = windows.agg(F.min("lo").alias("lo"), (F.max("hi") - 1).alias("last"), F.count("*").alias("n")).first()
     if span["lo"] is None:
         logs = logs.where(F.lit(False))
     else:
         logs = logs.filter((F.col("ts") >= F.timestamp_micros(F.lit(span["lo"]))) & (F.col("ts") <= F.timestamp_micros(F.lit(span["last"]))))
     cuts = (windows.select("service", F.explode(F.array("lo", "hi")).alias("cut")).withColumn("minute", _floor(F.col("cut"), MICROS_PER_MINUTE))
                    .where("cut != minute").groupBy("service", "minute").agg(F.collect_set("cut").alias("cuts")))
+    cuts = F.broadcast(cuts) if 2 * span["n"] <= BROADCAST_ROWS else cuts
     us = F.unix_micros("ts")
     keyed = logs.withColumn("minute", _floor(us, MICROS_PER_MINUTE)).join(cuts, ["service", "minute"], "left")
     return keyed.withColumn("at", F.coalesce(F.array_max(F.filter("cuts", lambda c: c <= us)), "minute")).drop("minute", "cuts")
 
 
-def by_unit(slices: DataFrame) -> DataFrame:
-    """Each row of a slice three times: in its slice of a minute, its hour and its day (``unit``, ``start``, ``at``)."""
-    units = slices.withColumn("unit", F.explode(F.array(*map(F.lit, UNITS)))).withColumn("start", _floor(F.col("at"), F.col("unit")))
-    return units.withColumn("at", F.when(F.col("unit") == UNITS[0], F.col("at")).otherwise(F.col("start")))
-
-
-def over_windows(windows: DataFrame, counts: DataFrame) -> DataFrame:
-    """The rows of ``counts``, made by ``by_unit``, that make up each window, with its ``id``."""
+def window_units(windows: DataFrame) -> DataFrame:
+    """The days, hours and minutes (``unit``, ``start``) that make up each window."""
     def starts(first: Column, end: Column, unit: int) -> Column:
         found = F.when(first < end, F.sequence(first, end - unit, F.lit(unit))).otherwise(F.array().cast("array<long>"))
         return F.transform(found, lambda s: F.struct(F.lit(unit).alias("unit"), s.alias("start")))
@@ -97,8 +95,30 @@ def over_windows(windows: DataFrame, counts: DataFrame) -> DataFrame:
         first, end = (_floor(lo, unit), _floor(hi + (unit - 1), unit)) if least else (_floor(lo + (unit - 1), unit), _floor(hi, unit))
         parts += [starts(first, end, unit)] if inner is None else [starts(first, F.coalesce(inner[0], end), unit), starts(F.coalesce(inner[1], end), end, unit)]
         inner = F.when(first < end, first), F.when(first < end, end)
-    pieces = windows.select("id", "service", "lo", "hi", F.inline(F.concat(*parts)))
-    return pieces.join(counts, ["service", "unit", "start"]).where("at >= lo AND at < hi").drop("lo", "hi", "unit", "start", "at")
+    return windows.select("id", "service", "lo", "hi", F.inline(F.concat(*parts)))
+
+
+def by_unit(slices: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+    """Each row of a slice three times: in its slice of a minute, its hour and its day (``unit``, ``start``, ``at``).
+
+    With ``windows``, only in those that make up one of them.
+    """
+    units = slices.withColumn("unit", F.explode(F.array(*map(F.lit, UNITS)))).withColumn("start", _floor(F.col("at"), F.col("unit")))
+    units = units.withColumn("at", F.when(F.col("unit") == UNITS[0], F.col("at")).otherwise(F.col("start")))
+    if windows is None:
+        return units
+    taken = window_units(windows).select("service", "unit", "start").distinct()
+    return units.join(F.broadcast(taken) if taken.count() <= BROADCAST_ROWS else taken, ["service", "unit", "start"], "left_semi")
+
+
+def over_windows(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows of ``counts``, made by ``by_unit``, that make up each window, with its ``id``."""
+    return window_units(windows).join(counts, ["service", "unit", "start"]).where("at >= lo AND at < hi").drop("lo", "hi", "unit", "start", "at")
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over all shuffle partitions. Small ones are not merged, so that each task sorts a small share."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def top_errors(incidents: DataFrame, logs: DataFrame, k: int = 10, include_last_minute: bool = False) -> DataFrame:
@@ -108,7 +128,7 @@ def top_errors(incidents: DataFrame, logs: DataFrame, k: int = 10, include_last_
     groups. Ranked by count descending, then the four keys ascending with nulls last.
 
     A group is left out of a slice, hour or day where ``k`` others come before it even if all its
-    rows of the whole time counted: in no window around that time can it be among the first ``k``.
+    rows in all windows counted: in no window around that time can it be among the first ``k``.
     """
     windows, keys = incident_windows(incidents, include_last_minute), ["message", "status_code", "request_path"]
 
@@ -116,14 +136,14 @@ def top_errors(incidents: DataFrame, logs: DataFrame, k: int = 10, include_last_
         return F.struct((-F.col(count)).alias("n"), "message", F.col("status_code").isNull().alias("no_status"), "status_code",
                         F.col("request_path").isNull().alias("no_path"), "request_path")
 
-    slices = in_slices(windows, logs.filter(is_error()).select("service", "ts", *keys)).groupBy("service", "at", *keys).agg(F.count("*").alias("n"))
-    slices = slices.withColumn("total", F.sum("n").over(Window.partitionBy("service", *keys)))
-    counts = by_unit(slices).groupBy("service", "unit", "start", "at", *keys).agg(F.sum("n").alias("n"), F.first("total").alias("total"))
+    rows = by_unit(in_slices(windows, logs.filter(is_error()).select("service", "ts", *keys)).drop("ts"), windows)
+    counts = _spread(rows, "service", *keys).groupBy("service", "unit", "start", "at", *keys).agg(F.count("*").alias("n"))
+    counts = _spread(counts.withColumn("total", F.sum("n").over(Window.partitionBy("service", *keys))), "service", "unit", "start")
     part = Window.partitionBy("service", "unit", "start", "at").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = counts.withColumn("place", place("n")).withColumn("kth", F.nth_value("place", k).over(part))
     counts = counts.where(F.col("kth").isNull() | (place("total") <= F.col("kth"))).drop("place", "kth", "total")
 
-    groups = over_windows(windows, counts).groupBy("id", *keys).agg(F.sum("n").alias("count"))
+    groups = _spread(over_windows(windows, counts), "id").groupBy("id", *keys).agg(F.sum("n").alias("count"))
     w = Window.partitionBy("id").orderBy(F.desc("count"), F.asc_nulls_last("message"), F.asc_nulls_last("status_code"), F.asc_nulls_last("request_path"))
     best = groups.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return best.select("id", "rank", "message", error_signature(F.col("message")).alias("error_signature"), "status_code", "request_path", "count")

@@ -81,6 +81,15 @@ def test_a_long_window_reads_one_count_per_day_not_one_per_row(spark):
     assert [r.n for r in evidence.over_windows(windows, counts).collect()] == [1440] * 4
 
 
+def test_only_minutes_that_a_window_takes_are_counted(spark):
+    t = dt.datetime(2026, 5, 1, 10, 0, tzinfo=dt.timezone.utc)
+    minutes = [t + dt.timedelta(minutes=i) for i in range(600)]
+    windows = evidence.incident_windows(incident_rows(spark, [("a", "s", minutes[0], minutes[2]), ("b", "s", minutes[500], minutes[500])]))
+    slices = evidence.in_slices(windows, logs_df(spark, [log(m, "s") for m in minutes]))
+    starts = sorted(r.start for r in evidence.by_unit(slices, windows).collect())
+    assert starts == [int(m.timestamp()) * 1_000_000 for m in (*minutes[:3], minutes[500])]
+
+
 def test_top_ten_groups_and_five_line_digest(spark):
     start, end = at(30), at(1)
     rows = []
