@@ -163,11 +163,10 @@ def _thinned(counts: DataFrame) -> DataFrame:
 def incident_latency(incidents: DataFrame, logs: DataFrame, exact: bool = True, include_last_minute: bool = False) -> DataFrame:
     """Mean and p50/p95/p99 latency per incident; no latencies gives 0.0, 0, 0, 0."""
     windows = incident_windows(incidents, include_last_minute)
-    rows = in_slices(windows, logs.filter(F.col("latency_ms").isNotNull()).select("service", "ts", "latency_ms"))
-    slices = rows.groupBy("service", "at", "latency_ms").agg(F.count("*").alias("n"))
-    counts = by_unit(slices).groupBy("service", "unit", "start", "at", "latency_ms").agg(F.sum("n").alias("n"))
+    rows = by_unit(in_slices(windows, logs.filter(F.col("latency_ms").isNotNull()).select("service", "ts", "latency_ms")).drop("ts"), windows)
+    counts = _spread(rows, "service", "unit", "start").groupBy("service", "unit", "start", "at", "latency_ms").agg(F.count("*").alias("n"))
     counts = counts.withColumn("ms", F.col("latency_ms").cast("double") * F.col("n"))
-    values = over_windows(windows, counts if exact else _thinned(counts)).groupBy("id", "latency_ms").agg(F.sum("n").alias("n"), F.sum("ms").alias("ms"))
+    values = _spread(over_windows(windows, counts if exact else _thinned(counts)), "id").groupBy("id", "latency_ms").agg(F.sum("n").alias("n"), F.sum("ms").alias("ms"))
     ranked = values.withColumns({"upto": F.sum("n").over(Window.partitionBy("id").orderBy("latency_ms")), "total": F.sum("n").over(Window.partitionBy("id"))})
     stats = ranked.groupBy("id").agg((F.sum("ms") / F.sum("n")).alias("avg_latency"), *[
         F.min(F.when(F.col("upto") * 100 >= F.col("total") * q, F.col("latency_ms"))).alias(f"p{q}") for q in (50, 95, 99)])

@@ -90,6 +90,12 @@ def test_only_minutes_that_a_window_takes_are_counted(spark):
     assert starts == [int(m.timestamp()) * 1_000_000 for m in (*minutes[:3], minutes[500])]
 
 
+def test_latencies_stay_dealt_over_all_shuffle_partitions(spark):
+    store = incident_rows(spark, [("a", "s", at(10), at(5))])
+    latency = evidence.incident_latency(store, logs_df(spark, [log(at(7), "s", latency_ms=5)]))
+    assert "REPARTITION_BY_NUM" in latency._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_ten_groups_and_five_line_digest(spark):
     start, end = at(30), at(1)
     rows = []
