@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -78,3 +79,13 @@ def test_one_very_long_text_and_no_text(spark):
     assert [(r.phrase, r.a, r.n) for r in found] == [("a b", 500_000, 1_000_001), ("a b a", 499_999, 1_000_001), ("b a b", 499_999, 1_000_001)]
     assert phrases.collocations(documents(spark, [])).collect() == []
     assert phrases.collocations(documents(spark, ["one two", None])).collect() == []
+
+
+def test_splitting_takes_less_than_eight_bytes_of_memory_per_byte_of_text():
+    data = np.frombuffer((b"a" * 99 + b" ") * 40_000, np.uint8)
+    tracemalloc.start()
+    words, counts, numbers = phrases.split_words(data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (words.to_pylist(), counts.tolist(), len(numbers)) == (["a" * 99], [40_000], 40_000)
+    assert peak < 8 * len(data)
