@@ -89,3 +89,10 @@ def test_splitting_takes_less_than_eight_bytes_of_memory_per_byte_of_text():
     tracemalloc.stop()
     assert (words.to_pylist(), counts.tolist(), len(numbers)) == (["a" * 99], [40_000], 40_000)
     assert peak < 8 * len(data)
+
+
+def test_words_are_numbered_without_a_join_by_text(spark, monkeypatch):
+    plans, renumber = [], phrases._renumber
+    monkeypatch.setattr(phrases, "_renumber", lambda chunks, local, pairs: plans.append(local._jdf.queryExecution().optimizedPlan().toString()) or renumber(chunks, local, pairs))
+    assert phrases.collocations(documents(spark, ["a b c " * 101]), max_words=2).count() == 3
+    assert not re.search(r"phrase#\d+ =", plans[0])
