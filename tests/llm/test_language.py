@@ -1,5 +1,8 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +71,15 @@ def test_address_and_markup_evidence(spark):
     u, h = F.col("url"), F.col("html")
     assert tuple(row.select(language.address_suffix(u), language.address_host(u), language.markup_language(h)).first()) == ("fr", "news.example.fr", "de")
     assert tuple(row.select(language.address_suffix(F.lit("no address")), language.address_host(F.lit(None).cast("string")), language.markup_language(F.lit("<p>"))).first()) == (None, None, None)
+
+
+def test_weighing_texts_takes_memory_for_a_block_only(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda run, _: lambda *columns: run)
+    weigh = language.text_evidence(F, F, ["en", "und"], np.zeros((2, language.BUCKETS), np.float32), {})
+    texts = pa.array(["word " * 200] * 4000)
+    tracemalloc.start()
+    found = weigh(texts, pa.nulls(4000, pa.string()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 4000
+    assert peak < 4 * texts.nbytes

@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from loglens.llm import lines
+from loglens.llm import common, lines
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -94,3 +95,12 @@ def test_rulers_of_any_length_and_very_long_texts(spark):
     found = {r.doc_id: r for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
     assert (found[0].text, found[1].text, found[2].text) == ("------", texts[1], "repeated line")
     assert (found[2].n_lines, found[2].n_removed) == (100_000, 99_999)
+
+
+def test_lines_are_removed_without_python(spark):
+    rows = [("a\n\nb\nc\n", [3, 0]), ("a", [0]), ("a\n\r\nb", []), ("a\nb", [1, 1, 7, -1, None]), ("\n\n", [0, 1, 2]), (None, [0]), ("a", None), ("x\x00\n\U0001f642", [0]), ("", [5])]
+    rows.append(("\n".join(map(str, range(100_000))), list(range(0, 100_000, 2))))
+    cut = spark.createDataFrame(rows, "text string, removed array<int>").select(common.without_lines(F.col("text"), F.col("removed")).alias("text"))
+    expected = [None if t is None or r is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in set(r)) for t, r in rows[:-1]]
+    assert [r.text for r in cut.collect()] == [*expected, "\n".join(map(str, range(1, 100_000, 2)))]
+    assert "Python" not in cut._jdf.queryExecution().executedPlan().toString()
