@@ -96,3 +96,15 @@ def test_words_are_numbered_without_a_join_by_text(spark, monkeypatch):
     monkeypatch.setattr(phrases, "_renumber", lambda chunks, local, pairs: plans.append(local._jdf.queryExecution().optimizedPlan().toString()) or renumber(chunks, local, pairs))
     assert phrases.collocations(documents(spark, ["a b c " * 101]), max_words=2).count() == 3
     assert not re.search(r"phrase#\d+ =", plans[0])
+
+
+@pytest.mark.parametrize("common,short,told", [(1 << 20, 64, [0, 0]), (2, 64, [6, 3]), (1 << 20, 1, [9, 0]), (0, 0, [12, 9])])
+def test_common_words_and_pairs_take_no_row_per_chunk(spark, monkeypatch, common, short, told):
+    rows, renumber = [], phrases._renumber
+    monkeypatch.setattr(phrases, "COMMON", common, raising=False)
+    monkeypatch.setattr(phrases, "SHORT", short, raising=False)
+    monkeypatch.setattr(phrases, "_renumber", lambda chunks, local, pairs: rows.append(local.count() if local is not None else 0) or renumber(chunks, local, pairs))
+    texts = ["aa bb aa cc. d rare%d" % i for i in range(60)]
+    found = phrases.collocations(documents(spark, texts).repartition(3), min_count=20, max_words=3)
+    assert sorted(tuple(r) for r in found.collect()) == plain_collocations([(t, "en") for t in texts], 20, 3, 2000)
+    assert rows == told
